@@ -20,9 +20,14 @@ from idweave.operators.graph import (
     propagate_labels,
     simplify_edges,
 )
-from idweave.operators.links import UNIT_WEIGHT, assert_no_id_collisions, link_graph
+from idweave.operators.links import (
+    UNIT_WEIGHT,
+    assert_no_id_collisions,
+    assign_vertex_ids,
+    link_graph,
+    normalize_links,
+)
 from idweave.operators.profiles import (
-    assign_one_id,
     build_profiles,
     elect_representatives,
     stamp_generate_date,
@@ -39,9 +44,14 @@ class Resolution:
 
     vertices: DataFrame  # id, id_type, id_value, weight
     edges: DataFrame  # src < dst, weight (kept edges only)
-    members: DataFrame  # id, id_type, id_value, weight, component
-    representatives: DataFrame  # component, rep_type, rep_value, rep_weight
-    mapping: DataFrame  # one_id, id_type, id_value
+    membership: DataFrame  # id, id_type, id_value, weight, one_id
+    representatives: DataFrame  # one_id, rep_type, rep_value, rep_weight
+    keyed_links: DataFrame  # normalized links with left_id, right_id
+
+    @property
+    def mapping(self) -> DataFrame:
+        """The narrow identifier-to-profile table: ``one_id, id_type, id_value``."""
+        return self.membership.select("one_id", "id_type", "id_value")
 
 
 def resolve_graph(
@@ -80,20 +90,32 @@ def resolve_graph(
     if max_hops is None:
         comp = connected_components(vertices, work_edges, state_dir=store.table("cc"))
         members = vertices.join(comp, "id")
-        reps = elect_representatives(members)
-        mapping = assign_one_id(members, reps)
+        reps = store.materialize(
+            "representatives",
+            lambda: elect_representatives(members).withColumn(
+                "one_id", one_id_of("rep_type", "rep_value")
+            ),
+        )
+        membership = store.materialize(
+            "membership",
+            lambda: members.join(reps.select("component", "one_id"), "component").drop("component"),
+        )
+        reps = reps.drop("component")
     else:
         held = propagate_labels(vertices, work_edges, max_hops, state_dir=store.table("labels"))
-        members = held.withColumn("component", one_id_of("label_type", "label_value"))
-        reps = members.select(
-            "component",
+        labelled = held.withColumn("one_id", one_id_of("label_type", "label_value"))
+        membership = store.materialize(
+            "membership",
+            lambda: labelled.select("id", "id_type", "id_value", "weight", "one_id"),
+        )
+        reps = labelled.select(
+            "one_id",
             F.col("label_type").alias("rep_type"),
             F.col("label_value").alias("rep_value"),
             F.col("label_weight").alias("rep_weight"),
         ).distinct()
-        mapping = members.select(F.col("component").alias("one_id"), "id_type", "id_value")
-        members = members.drop("label_type", "label_value", "label_weight")
-    return Resolution(vertices, edges, members, reps, mapping)
+    keyed = assign_vertex_ids(normalize_links(links, unit_weight))
+    return Resolution(vertices, edges, membership, reps, keyed)
 
 
 def resolve_identities(

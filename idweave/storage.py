@@ -118,3 +118,45 @@ class RoundStore:
         if not is_complete_table(self.spark, path):
             build().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+
+_CODE_DIGEST: str | None = None
+
+
+def code_digest() -> str:
+    """Digest of this package's source, so state from other code is never reused."""
+    global _CODE_DIGEST
+    if _CODE_DIGEST is None:
+        import hashlib
+        import pathlib
+
+        h = hashlib.md5()
+        root = pathlib.Path(__file__).resolve().parent
+        for f in sorted(root.rglob("*.py")):
+            h.update(str(f.relative_to(root)).encode())
+            h.update(f.read_bytes())
+        _CODE_DIGEST = h.hexdigest()
+    return _CODE_DIGEST
+
+
+def input_fingerprint(spark: SparkSession, df: DataFrame, *params) -> str:
+    """Stable digest of a DataFrame's input files (path, size, modification time) and parameters.
+
+    Jobs name their working folder after it: a restarted job over the same
+    files finds its earlier rounds and resumes, while changed input or
+    parameters get a fresh folder.
+    """
+    import hashlib
+
+    h = hashlib.md5(code_digest().encode())
+    for f in sorted(df.inputFiles()):
+        fs, hpath = _fs_and_path(spark, f)
+        st = fs.getFileStatus(hpath)
+        h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+    h.update(repr(params).encode())
+    return h.hexdigest()
+
+
+def keyed_work_dir(spark: SparkSession, prefix: str, df: DataFrame, *params) -> str:
+    """Working folder under the shared checkpoint folder, named by input and parameters."""
+    return f"{shared_dir(spark)}/idweave/{prefix}-{input_fingerprint(spark, df, *params)}"
