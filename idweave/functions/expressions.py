@@ -65,7 +65,7 @@ def calendar_day(text: Column | str) -> Column:
     ``00000000`` and ``20261341`` give null.
     """
     c = _col(text)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def is_calendar_day(text: Column | str) -> Column:

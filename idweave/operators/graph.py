@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.storage import RoundStore, is_complete_table, new_work_dir
+from idweave.storage import RoundStore, is_complete_table, new_work_dir, remove_own
 
 # Safety limit on large-star/small-star rounds.  The algorithm needs
 # O(log^2 n) rounds; reaching this limit means something is wrong, and the
@@ -268,6 +268,19 @@ def rank_labels(vertices: DataFrame) -> DataFrame:
     )
 
 
+def _latest_round(store: RoundStore, prefix: str, companions: Sequence[str] = ()) -> int | None:
+    from idweave.storage import list_children
+
+    done = []
+    for child in list_children(store.spark, store.path):
+        if child.startswith(prefix + "="):
+            n = int(child.split("=", 1)[1])
+            names = [f"{prefix}={n:05d}", *[f"{c}={n:05d}" for c in companions]]
+            if all(is_complete_table(store.spark, store.table(x)) for x in names):
+                done.append(n)
+    return max(done) if done else None
+
+
 def propagate_labels(
     vertices: DataFrame,
     edges: DataFrame,
@@ -277,47 +290,52 @@ def propagate_labels(
 ) -> DataFrame:
     """After ``max_hops`` rounds each vertex holds the smallest label within that many hops.
 
-    Only vertices whose label changed in a round send messages in the next,
-    and the loop stops early when nothing changes.  Returns the vertex
-    columns plus ``label_weight, label_value, label_type``.
+    Labels are compared as order-preserving long ranks.  Each round reads
+    only durable tables: the vertices whose label improved in the previous
+    round send it across their edges, and the improved set and the label
+    table are written back.  The loop stops early once nothing improves; a
+    restarted job continues from its last complete round.  Returns the
+    vertex columns plus ``label_weight, label_value, label_type``.
     """
     spark = vertices.sparkSession
     store = _store(spark, state_dir, "labels")
     ranked = store.materialize("ranked", lambda: rank_labels(vertices))
-    sym = both_directions(undirected_edges(edges), a="u", b="v")
-    labels = ranked.select("id", F.col("rank").alias("lab"))
-    changed = labels
-    kept: list[DataFrame] = []
-    for hop in range(1, max_hops + 1):
-        msgs = (
-            changed.join(sym, changed["id"] == sym["u"])
-            .groupBy(F.col("v").alias("id"))
-            .agg(F.min("lab").alias("msg"))
-        )
-        changed = (
-            msgs.join(labels, "id")
-            .where(F.col("msg") < F.col("lab"))
-            .select("id", F.col("msg").alias("lab"))
-        )
-        if hop % PROPAGATION_CHECKPOINT_EVERY == 0:
-            changed = store.materialize(f"changed={hop:05d}", lambda c=changed: c)
+    sym = store.materialize("sym", lambda: both_directions(undirected_edges(edges), a="u", b="v"))
+    final = store.table("labels")
+    if not is_complete_table(spark, final):
+        start = _latest_round(store, "labels", ["changed"])
+        if start is None:
+            start = 0
+            initial = ranked.select("id", F.col("rank").alias("lab"))
+            labels = store.materialize("labels=00000", lambda: initial)
+            changed = store.materialize("changed=00000", lambda: initial)
         else:
-            changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
-            kept.append(changed)
-        if changed.isEmpty():
-            break
-        labels = (
-            labels.join(changed.withColumnRenamed("lab", "new"), "id", "left")
-            .select("id", F.coalesce("new", "lab").alias("lab"))
-        )
-        if hop % PROPAGATION_CHECKPOINT_EVERY == 0:
-            labels = store.materialize(f"labels={hop:05d}", lambda lb=labels: lb)
-            for df in kept:
-                df.unpersist()
-            kept = []
-    final_labels = store.materialize("labels", lambda: labels)
-    for df in kept:
-        df.unpersist()
+            labels = spark.read.parquet(store.table(f"labels={start:05d}"))
+            changed = spark.read.parquet(store.table(f"changed={start:05d}"))
+        written: list[str] = []
+        for hop in range(start + 1, max_hops + 1):
+            if changed.isEmpty():
+                break
+            msgs = (
+                changed.join(sym, changed["id"] == sym["u"])
+                .groupBy(F.col("v").alias("id"))
+                .agg(F.min("lab").alias("msg"))
+            )
+            improved = (
+                msgs.join(labels, "id")
+                .where(F.col("msg") < F.col("lab"))
+                .select("id", F.col("msg").alias("lab"))
+            )
+            changed = store.materialize(f"changed={hop:05d}", lambda d=improved: d)
+            updated = labels.join(changed.withColumnRenamed("lab", "new"), "id", "left").select(
+                "id", F.coalesce("new", "lab").alias("lab")
+            )
+            labels = store.materialize(f"labels={hop:05d}", lambda d=updated: d)
+            for old in written:
+                remove_own(spark, old)
+            written = [store.table(f"changed={hop - 1:05d}"), store.table(f"labels={hop - 1:05d}")]
+        store.materialize("labels", lambda: labels)
+    final_labels = spark.read.parquet(final)
     names = ranked.select(
         F.col("rank").alias("lab"),
         F.col("weight").alias("label_weight"),
@@ -327,34 +345,36 @@ def propagate_labels(
     return ranked.drop("rank").join(final_labels, "id").join(names, "lab").drop("lab")
 
 
-def hop_distances(vertices: DataFrame, edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first hop distance from each vertex's group source.
+def hop_distances(
+    vertices: DataFrame, edges: DataFrame, sources: DataFrame, *, state_dir: str | None = None
+) -> DataFrame:
+    """Breadth-first hop distance from each group's start vertex.
 
-    ``sources`` has ``id, root``: the start vertex of each group (root = id
-    of the start).  Returns ``id, root, distance`` for every vertex reached.
-    The frontier advances one hop per round; only frontier rows are joined.
+    ``sources`` has ``id, root``.  Returns ``id, root, distance`` for every
+    vertex reached.  In an undirected graph the neighbours of the vertices at
+    distance ``n`` lie at ``n - 1``, ``n`` or ``n + 1``, so each round only
+    excludes the two previous frontiers instead of everything reached; each
+    frontier is a durable table.
     """
     spark = vertices.sparkSession
-    store = _store(spark, None, "distances")
-    sym = both_directions(undirected_edges(edges), a="u", b="v")
-    frontier = sources.select("id", "root").withColumn("distance", F.lit(0).cast("long"))
-    reached = store.materialize("reached=00000", lambda: frontier)
-    frontier = reached
-    hop = 0
-    while True:
-        hop += 1
-        step = (
+    store = _store(spark, state_dir, "distances")
+    sym = store.materialize("sym", lambda: both_directions(undirected_edges(edges), a="u", b="v"))
+    first = sources.select("id", "root")
+    previous = store.materialize("frontier=00000", lambda: first.where(F.lit(False)))
+    frontier = store.materialize("frontier=00001", lambda: first)
+    hop = 1
+    while not frontier.isEmpty():
+        nxt = (
             frontier.join(sym, frontier["id"] == sym["u"])
             .select(F.col("v").alias("id"), "root")
+            .join(frontier.select("id"), "id", "left_anti")
+            .join(previous.select("id"), "id", "left_anti")
             .distinct()
-            .join(reached.select("id"), "id", "left_anti")
-            .withColumn("distance", F.lit(hop).cast("long"))
         )
-        step = store.materialize(f"frontier={hop:05d}", lambda s=step: s)
-        if step.isEmpty():
-            break
-        reached = reached.unionByName(step)
-        if hop % PROPAGATION_CHECKPOINT_EVERY == 0:
-            reached = store.materialize(f"reached={hop:05d}", lambda r=reached: r)
-        frontier = step
-    return store.materialize("distances", lambda: reached)
+        hop += 1
+        previous, frontier = frontier, store.materialize(f"frontier={hop:05d}", lambda d=nxt: d)
+    # Folder ``frontier=N`` holds the vertices at distance N - 1.
+    reached = spark.read.option("basePath", store.path).parquet(f"{store.path}/frontier=*").withColumn(
+        "distance", F.col("frontier") - 1
+    )
+    return reached.select("id", "root", F.col("distance").cast("long"))
