@@ -58,27 +58,23 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
 
 def _partition_summary(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
+        counters = None
         total = 0
         for b in batches:
             total += len(b)
             if b.empty:
                 continue
-            keys = b["id_type"].astype(str) + "\x00" + b["id_value"].astype(str)
-            batch = keys.value_counts()
-            counters = _reduce(counters.add(batch, fill_value=0).astype("int64"), k)
-        split = counters.index.to_series().str.split("\x00", n=1, expand=True) if len(counters) else None
-        out = pd.DataFrame(
-            {
-                "id_type": split[0].to_numpy() if split is not None else [],
-                "id_value": split[1].to_numpy() if split is not None else [],
-                "count": counters.to_numpy(dtype="int64"),
-                "total": 0,
-            }
-        )
+            batch = b.groupby(["id_type", "id_value"], sort=False, dropna=False).size()
+            merged = batch if counters is None else counters.add(batch, fill_value=0)
+            counters = _reduce(merged.astype("int64"), k)
+        if counters is not None and len(counters):
+            out = counters.rename("count").reset_index()
+            out["total"] = 0
+        else:
+            out = pd.DataFrame({"id_type": [], "id_value": [], "count": [], "total": []})
         # The partition's endpoint total travels on a row of its own.
         marker = pd.DataFrame({"id_type": [None], "id_value": [None], "count": [0], "total": [total]})
-        yield pd.concat([out, marker], ignore_index=True)
+        yield pd.concat([out, marker], ignore_index=True).astype({"count": "int64", "total": "int64"})
 
     return summarize
 
