@@ -149,9 +149,11 @@ def input_fingerprint(spark: SparkSession, df: DataFrame, *params) -> str:
     import hashlib
 
     h = hashlib.md5(code_digest().encode())
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for f in sorted(df.inputFiles()):
-        fs, hpath = _fs_and_path(spark, f)
-        st = fs.getFileStatus(hpath)
+        hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f))
+        st = hpath.getFileSystem(conf).getFileStatus(hpath)
         h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
     h.update(repr(params).encode())
     return h.hexdigest()
