@@ -152,6 +152,7 @@ def edge_components(
     *,
     max_rounds: int = MAX_COMPONENT_ROUNDS,
     state_dir: str | None = None,
+    canonical: bool = False,
 ) -> DataFrame:
     """``scope..., id, component`` for every node that has an edge.
 
@@ -160,7 +161,9 @@ def edge_components(
     a skewed join key that adaptive execution splits.  ``scope`` columns
     make independent graphs in one pass (used for per-bucket contraction).
     Each round is written to the round store; a restarted job resumes from
-    the last complete round and returns the same components.
+    the last complete round and returns the same components.  Pass
+    ``canonical=True`` when ``edges`` is already a stored table of distinct
+    ``src < dst`` pairs, to skip rewriting it as round 0.
     """
     spark = edges.sparkSession
     store = _store(spark, state_dir, "components")
@@ -169,7 +172,10 @@ def edge_components(
         return spark.read.parquet(final)
 
     resumed = store.latest()
-    if resumed is None:
+    if resumed is None and canonical:
+        # Already distinct pairs with src < dst in a durable table: start from it.
+        n, current = 0, edges.select(*scope, "src", "dst")
+    elif resumed is None:
         n, current = 0, store.save_round(0, undirected_edges(edges, scope))
     else:
         n, current = resumed
@@ -197,13 +203,14 @@ def connected_components(
     *,
     max_rounds: int = MAX_COMPONENT_ROUNDS,
     state_dir: str | None = None,
+    canonical: bool = False,
 ) -> DataFrame:
     """``id, component`` for every vertex; the component is its smallest id.
 
     Vertices without edges form their own component.  The result does not
     depend on row order, partitioning or the number of rounds.
     """
-    comp = edge_components(edges, max_rounds=max_rounds, state_dir=state_dir)
+    comp = edge_components(edges, max_rounds=max_rounds, state_dir=state_dir, canonical=canonical)
     return (
         vertices.select("id")
         .join(comp, "id", "left")

@@ -88,7 +88,9 @@ def resolve_graph(
         work_edges = edges
 
     if max_hops is None:
-        comp = connected_components(vertices, work_edges, state_dir=store.table("cc"))
+        comp = connected_components(
+            vertices, work_edges, state_dir=store.table("cc"), canonical=not simplify
+        )
         members = vertices.join(comp, "id")
         reps = store.materialize(
             "representatives",
