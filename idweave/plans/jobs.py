@@ -396,3 +396,18 @@ def approx_profile_size_quantiles(spark: SparkSession, tables: str) -> DataFrame
     return approx_quantiles(sizes, "members", name="members").withColumn(
         "members", F.col("members").cast("long")
     )
+
+
+def incremental_resolution(spark: SparkSession, tables: str) -> DataFrame:
+    """The id_links delivery resolved against the standing mapping alone."""
+    return M.incremental_resolution(links_of(spark, tables), _prior(spark, tables), P.today_text())
+
+
+def stable_one_id_carryover(spark: SparkSession, tables: str) -> DataFrame:
+    """Today's profiles, keeping earlier one_ids where most members carried them."""
+    today = assign_one_id(spark, tables)
+    keys = M.stable_one_ids(today, _prior(spark, tables))
+    relabelled = today.join(keys.withColumnRenamed("one_id", "stable_one_id"), today["one_id"] == keys["today_one_id"])
+    mapping = relabelled.select(F.col("stable_one_id").alias("one_id"), "id_type", "id_value")
+    carried = keys.select(F.col("one_id"), "carried", F.col("today_one_id").alias("fresh_one_id"))
+    return P.stamp_generate_date(P.build_profiles(mapping)).join(carried, "one_id")
