@@ -299,8 +299,8 @@ def propagate_labels(
 
     Labels are compared as order-preserving long ranks.  Each round reads
     only durable tables: the vertices whose label improved in the previous
-    round send it across their edges, and the improved set and the label
-    table are written back.  The loop stops early once nothing improves; a
+    round send it across their edges, and the label table is written back
+    once, with a flag on the labels that improved.  The loop stops early once nothing improves; a
     restarted job continues from its last complete round.  Returns the
     vertex columns plus ``label_weight, label_value, label_type``.
     """
@@ -310,17 +310,16 @@ def propagate_labels(
     sym = store.materialize("sym", lambda: both_directions(undirected_edges(edges), a="u", b="v"))
     final = store.table("labels")
     if not is_complete_table(spark, final):
-        start = _latest_round(store, "labels", ["changed"])
+        start = _latest_round(store, "labels")
         if start is None:
             start = 0
-            initial = ranked.select("id", F.col("rank").alias("lab"))
+            initial = ranked.select("id", F.col("rank").alias("lab"), F.lit(True).alias("improved"))
             labels = store.materialize("labels=00000", lambda: initial)
-            changed = store.materialize("changed=00000", lambda: initial)
         else:
             labels = spark.read.parquet(store.table(f"labels={start:05d}"))
-            changed = spark.read.parquet(store.table(f"changed={start:05d}"))
         written: list[str] = []
         for hop in range(start + 1, max_hops + 1):
+            changed = labels.where("improved")
             if changed.isEmpty():
                 break
             msgs = (
@@ -328,20 +327,17 @@ def propagate_labels(
                 .groupBy(F.col("v").alias("id"))
                 .agg(F.min("lab").alias("msg"))
             )
-            improved = (
-                msgs.join(labels, "id")
-                .where(F.col("msg") < F.col("lab"))
-                .select("id", F.col("msg").alias("lab"))
-            )
-            changed = store.materialize(f"changed={hop:05d}", lambda d=improved: d)
-            updated = labels.join(changed.withColumnRenamed("lab", "new"), "id", "left").select(
-                "id", F.coalesce("new", "lab").alias("lab")
+            # One pass per round: the whole label table, flagged where it improved.
+            updated = labels.join(msgs, "id", "left").select(
+                "id",
+                F.least("lab", F.coalesce("msg", "lab")).alias("lab"),
+                F.coalesce(F.col("msg") < F.col("lab"), F.lit(False)).alias("improved"),
             )
             labels = store.materialize(f"labels={hop:05d}", lambda d=updated: d)
             for old in written:
                 remove_own(spark, old)
-            written = [store.table(f"changed={hop - 1:05d}"), store.table(f"labels={hop - 1:05d}")]
-        store.materialize("labels", lambda: labels)
+            written = [store.table(f"labels={hop - 1:05d}")]
+        store.materialize("labels", lambda: labels.select("id", "lab"))
     final_labels = spark.read.parquet(final)
     names = ranked.select(
         F.col("rank").alias("lab"),
