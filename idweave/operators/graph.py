@@ -8,7 +8,7 @@ operators keep their state in durable round tables (see
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +85,22 @@ def build_graph(
     return vertices.unionByName(filled)
 
 
+def graph_from(
+    source: DataFrame,
+    extract_edges: Callable[[DataFrame], DataFrame],
+    extract_vertices: Callable[[DataFrame], DataFrame],
+    default: dict | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Build ``(vertices, edges)`` from any input and two extractor functions.
+
+    ``extract_edges`` maps the input to ``src, dst[, ...]`` and
+    ``extract_vertices`` to ``id, ...attributes``; endpoints without a vertex
+    row get ``default`` attributes, as in :func:`build_graph`.
+    """
+    edges = extract_edges(source)
+    return build_graph(extract_vertices(source), edges, default), edges
+
+
 def edge_triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Every edge with the attributes of both ends (two equi-joins on id)."""
     src = vertices.select(

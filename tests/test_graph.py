@@ -163,3 +163,17 @@ def test_build_graph_defaults_missing_vertices(spark):
     edges = spark.createDataFrame([(1, 2, 10)], "src long, dst long, weight long")
     out = {tuple(r) for r in G.build_graph(verts, edges, {"weight": 0}).collect()}
     assert out == {(1, "id", "a", 10), (2, None, None, 0)}
+
+
+def test_graph_from_extractors(spark):
+    from pyspark.sql import functions as F
+
+    src = spark.createDataFrame([(1, 2, "a"), (2, 3, "b")], "x long, y long, tag string")
+    vertices, edges = G.graph_from(
+        src,
+        lambda d: d.select(F.col("x").alias("src"), F.col("y").alias("dst")),
+        lambda d: d.select(F.col("x").alias("id"), F.col("tag")),
+        {"tag": "?"},
+    )
+    assert {tuple(r) for r in vertices.collect()} == {(1, "a"), (2, "b"), (3, "?")}
+    assert edges.count() == 2
