@@ -21,7 +21,7 @@ from idweave.storage import RoundStore, is_complete_table, new_work_dir, remove_
 # job fails rather than return partial components.
 MAX_COMPONENT_ROUNDS = 100
 
-# Propagation rounds of the original capped job.
+# Default number of propagation rounds of the capped mode.
 DEFAULT_MAX_HOPS = 100
 
 # Hub splitting: nodes of one root are spread over this many sub-stars.
