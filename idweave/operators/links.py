@@ -179,3 +179,54 @@ def dedupe_link_rows(links: DataFrame) -> DataFrame:
     All eleven columns take part; grouping treats nulls as equal.
     """
     return links.groupBy(*LINK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def graph_rows(links: DataFrame, unit_weight: int = UNIT_WEIGHT) -> DataFrame:
+    """Vertex and edge weights of a link table in one scan and one aggregation.
+
+    Every link row yields its complete endpoints (``kind = 'v'``: ``a`` = id,
+    with type and value) and, when both ends are complete, its undirected
+    pair (``kind = 'e'``: ``a`` = src, ``b`` = dst).  One grouped sum gives
+    both tables, so the links are read and hashed once.  Columns:
+    ``kind, a, b, id_type, id_value, weight``.
+    """
+    keyed = assign_vertex_ids(normalize_links(links, unit_weight))
+    no_id = F.lit(None).cast("long")
+    no_text = F.lit(None).cast("string")
+
+    def vertex(side: str):
+        return F.struct(
+            F.lit("v").alias("kind"),
+            F.col(f"{side}_id").alias("a"),
+            no_id.alias("b"),
+            F.col(f"{side}_type").alias("id_type"),
+            F.col(f"{side}_value").alias("id_value"),
+            F.col(f"{side}_weight").alias("weight"),
+        )
+
+    both = F.col("left_id").isNotNull() & F.col("right_id").isNotNull()
+    edge = F.struct(
+        F.when(both, F.lit("e")).alias("kind"),
+        F.least("left_id", "right_id").alias("a"),
+        F.greatest("left_id", "right_id").alias("b"),
+        no_text.alias("id_type"),
+        no_text.alias("id_value"),
+        F.col("link_weight").alias("weight"),
+    )
+    rows = keyed.select(F.inline(F.array(vertex("left"), vertex("right"), edge))).where(
+        F.col("a").isNotNull() & F.col("kind").isNotNull()
+    )
+    return rows.groupBy("kind", "a", "b", "id_type", "id_value").agg(
+        F.sum("weight").cast("long").alias("weight")
+    )
+
+
+def split_graph_rows(rows: DataFrame, threshold: float = 0) -> tuple[DataFrame, DataFrame]:
+    """``(vertices, kept edges)`` from :func:`graph_rows` output."""
+    vertices = rows.where(F.col("kind") == "v").select(
+        F.col("a").alias("id"), "id_type", "id_value", "weight"
+    )
+    edges = rows.where(
+        (F.col("kind") == "e") & (F.col("a") != F.col("b")) & (F.col("weight") >= F.lit(threshold))
+    ).select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight")
+    return vertices, edges

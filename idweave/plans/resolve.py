@@ -24,8 +24,9 @@ from idweave.operators.links import (
     UNIT_WEIGHT,
     assert_no_id_collisions,
     assign_vertex_ids,
-    link_graph,
+    graph_rows,
     normalize_links,
+    split_graph_rows,
 )
 from idweave.operators.profiles import (
     build_profiles,
@@ -73,9 +74,9 @@ def resolve_graph(
     """
     spark = links.sparkSession
     store = RoundStore(spark, state_dir or new_work_dir(spark, "resolve"))
-    vertices_df, edges_df = link_graph(links, threshold, unit_weight)
-    vertices = store.materialize("vertices", lambda: vertices_df)
-    edges = store.materialize("edges", lambda: edges_df)
+    # One scan of the links gives vertex and edge weights, stored by kind.
+    rows = store.materialize("graph", lambda: graph_rows(links, unit_weight), partition_by=["kind"])
+    vertices, edges = split_graph_rows(rows, threshold)
     if check_ids:
         assert_no_id_collisions(vertices)
 

@@ -112,11 +112,14 @@ class RoundStore:
         self._written = [path]
         return self.spark.read.parquet(path)
 
-    def materialize(self, name: str, build) -> DataFrame:
+    def materialize(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """Read table ``name`` if a previous run finished it, else write it."""
         path = self.table(name)
         if not is_complete_table(self.spark, path):
-            build().write.mode("overwrite").parquet(path)
+            writer = build().write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
         return self.spark.read.parquet(path)
 
 
