@@ -198,12 +198,13 @@ def edge_components(
     if is_complete_table(spark, final):
         return spark.read.parquet(final)
 
-    resumed = store.latest()
+    initial = undirected_edges(edges, scope)
+    resumed = store.latest(initial.schema)
     if resumed is None and canonical:
         # Already distinct pairs with src < dst in a durable table: start from it.
         n, current = 0, edges.select(*scope, "src", "dst")
     elif resumed is None:
-        n, current = 0, store.save_round(0, undirected_edges(edges, scope))
+        n, current = 0, store.save_round(0, initial)
     else:
         n, current = resumed
     while True:

@@ -135,14 +135,10 @@ def link_graph(links: DataFrame, threshold: float = 0, unit_weight: int = UNIT_W
     Returns ``(vertices, edges)``: vertices ``id, id_type, id_value, weight``
     from all links (the threshold changes no vertex), and edges
     ``src < dst, weight`` with ``weight >= threshold``; self-pairs connect
-    nothing and are left out.
+    nothing and are left out.  Both come from one aggregation of one scan, so
+    a query using both reads the links once.
     """
-    keyed = assign_vertex_ids(normalize_links(links, unit_weight))
-    vertices = aggregate_vertices(explode_endpoints(keyed))
-    edges = filter_edges(aggregate_edges(canonicalize_edges(keyed)), threshold).where(
-        F.col("src") != F.col("dst")
-    )
-    return vertices, edges
+    return split_graph_rows(graph_rows(links, unit_weight), threshold)
 
 
 # Type codes fit in 10 bits, so a well-formed type dictionary has at most

@@ -94,7 +94,7 @@ class RoundStore:
     def _round_path(self, n: int) -> str:
         return self.table(f"round={n:05d}")
 
-    def latest(self) -> tuple[int, DataFrame] | None:
+    def latest(self, schema=None) -> tuple[int, DataFrame] | None:
         done = []
         for child in list_children(self.spark, self.path):
             if child.startswith("round=") and is_complete_table(self.spark, self.table(child)):
@@ -102,7 +102,8 @@ class RoundStore:
         if not done:
             return None
         n = max(done)
-        return n, self.spark.read.parquet(self._round_path(n))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return n, reader.parquet(self._round_path(n))
 
     def save_round(self, n: int, df: DataFrame) -> DataFrame:
         path = self._round_path(n)
@@ -110,17 +111,19 @@ class RoundStore:
         for old in self._written:
             remove_own(self.spark, old)
         self._written = [path]
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def materialize(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """Read table ``name`` if a previous run finished it, else write it."""
         path = self.table(name)
+        df = build()
         if not is_complete_table(self.spark, path):
-            writer = build().write.mode("overwrite")
+            writer = df.write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-        return self.spark.read.parquet(path)
+        # The built plan's schema also reads an empty table back correctly.
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 _CODE_DIGEST: str | None = None

@@ -184,3 +184,9 @@ def test_graph_from_extractors(spark):
     )
     assert {tuple(r) for r in vertices.collect()} == {(1, "a"), (2, "b"), (3, "?")}
     assert edges.count() == 2
+
+
+def test_components_of_no_edges(spark):
+    edges = spark.createDataFrame([], "src long, dst long")
+    assert G.edge_components(edges).count() == 0
+    assert G.edge_components(edges, scope=[]).columns == ["id", "component"]
