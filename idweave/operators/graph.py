@@ -339,13 +339,17 @@ def rank_labels(vertices: DataFrame) -> DataFrame:
     )
 
 
-def _latest_round(store: RoundStore, prefix: str, companions: Sequence[str] = ()) -> int | None:
+def _latest_round(
+    store: RoundStore, prefix: str, companions: Sequence[str] = (), upto: int | None = None
+) -> int | None:
     from idweave.storage import list_children
 
     done = []
     for child in list_children(store.spark, store.path):
         if child.startswith(prefix + "="):
             n = int(child.split("=", 1)[1])
+            if upto is not None and n > upto:
+                continue
             names = [f"{prefix}={n:05d}", *[f"{c}={n:05d}" for c in companions]]
             if all(is_complete_table(store.spark, store.table(x)) for x in names):
                 done.append(n)
@@ -372,9 +376,11 @@ def propagate_labels(
     store = _store(spark, state_dir, "labels")
     ranked = store.materialize("ranked", lambda: rank_labels(vertices))
     sym = store.materialize("sym", lambda: both_directions(undirected_edges(edges), a="u", b="v"))
-    final = store.table("labels")
+    # Round n does not depend on the cap, so any stored round up to the cap
+    # is a valid restart point; only the final table is specific to it.
+    final = store.table(f"labels-hops={max_hops:05d}")
     if not is_complete_table(spark, final):
-        start = _latest_round(store, "labels")
+        start = _latest_round(store, "labels", upto=max_hops)
         if start is None:
             start = 0
             initial = ranked.select("id", F.col("rank").alias("lab"), F.lit(True).alias("improved"))
@@ -401,7 +407,7 @@ def propagate_labels(
             for old in written:
                 remove_own(spark, old)
             written = [store.table(f"labels={hop - 1:05d}")]
-        store.materialize("labels", lambda: labels.select("id", "lab"))
+        store.materialize(f"labels-hops={max_hops:05d}", lambda: labels.select("id", "lab"))
     final_labels = spark.read.parquet(final)
     names = ranked.select(
         F.col("rank").alias("lab"),

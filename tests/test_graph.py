@@ -190,3 +190,29 @@ def test_components_of_no_edges(spark):
     edges = spark.createDataFrame([], "src long, dst long")
     assert G.edge_components(edges).count() == 0
     assert G.edge_components(edges, scope=[]).columns == ["id", "component"]
+
+
+def test_components_resume_after_a_stop(spark, small_tables, scratch):
+    edges = jobs.aggregate_edges(spark, small_tables).where("src <> dst")
+    state = f"{scratch}/cc"
+    with pytest.raises(RuntimeError, match="did not converge"):
+        G.edge_components(edges, max_rounds=2, state_dir=state)
+    resumed = {tuple(r) for r in G.edge_components(edges, state_dir=state).collect()}
+    fresh = {tuple(r) for r in G.edge_components(edges).collect()}
+    assert resumed == fresh
+
+
+def test_propagation_resumes_after_a_stop(spark, small_tables, scratch):
+    from idweave.operators.links import link_graph
+
+    vertices, edges = link_graph(spark.read.parquet(f"{small_tables}/id_links.parquet"))
+    state = f"{scratch}/labels"
+
+    def rows(df):
+        return {tuple(r) for r in df.collect()}
+
+    # A run stopped after two rounds, continued to three, equals a fresh three-round run.
+    G.propagate_labels(vertices, edges, 2, state_dir=state).count()
+    assert rows(G.propagate_labels(vertices, edges, 3, state_dir=state)) == rows(G.propagate_labels(vertices, edges, 3))
+    # A smaller cap on the same folder does not reuse the longer run.
+    assert rows(G.propagate_labels(vertices, edges, 1, state_dir=state)) == rows(G.propagate_labels(vertices, edges, 1))
