@@ -50,9 +50,10 @@ def remove_own(spark: SparkSession, path: str) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    It is read from the session (``spark.checkpoint.dir``).  Jobs never fall
-    back to a machine-local folder, because on a cluster other executors
-    could not read it.
+    It is read from the session (``spark.checkpoint.dir``).  Only a
+    single-machine (``local``) session without one gets a fresh temporary
+    folder; on a cluster a machine-local folder would be unreadable to other
+    executors, so the job fails instead.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -61,10 +62,17 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         jdir = sc._jsc.sc().getCheckpointDir()
         configured = jdir.get() if jdir.isDefined() else None
+    if not configured and sc.master.startswith("local"):
+        # A single-machine session: every task shares this machine's disk.
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="idweave-checkpoints-")
+        sc.setCheckpointDir(configured)
+        spark.conf.set("spark.checkpoint.dir", configured)
     if not configured:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared folder "
-            "for their round tables (or pass state_dir explicitly)"
+            "spark.checkpoint.dir is not set; iterative jobs need a folder every "
+            "executor can read for their round tables (or pass state_dir explicitly)"
         )
     return configured.rstrip("/")
 
