@@ -18,7 +18,7 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.storage import RoundStore, is_complete_table, new_work_dir, remove_own
+from idweave.storage import RoundStore, is_complete_table, new_work_dir, publish_table, remove_own
 
 # Safety limit on large-star/small-star rounds.  The algorithm needs
 # O(log^2 n) rounds; reaching this limit means something is wrong, and the
@@ -387,7 +387,7 @@ def propagate_labels(
             labels = store.materialize("labels=00000", lambda: initial)
         else:
             labels = spark.read.parquet(store.table(f"labels={start:05d}"))
-        written: list[str] = []
+        own_previous: str | None = None
         for hop in range(start + 1, max_hops + 1):
             changed = labels.where("improved")
             if changed.isEmpty():
@@ -403,10 +403,13 @@ def propagate_labels(
                 F.least("lab", F.coalesce("msg", "lab")).alias("lab"),
                 F.coalesce(F.col("msg") < F.col("lab"), F.lit(False)).alias("improved"),
             )
-            labels = store.materialize(f"labels={hop:05d}", lambda d=updated: d)
-            for old in written:
-                remove_own(spark, old)
-            written = [store.table(f"labels={hop - 1:05d}")]
+            path = store.table(f"labels={hop:05d}")
+            mine = publish_table(updated, path)
+            labels = spark.read.schema(updated.schema).parquet(path)
+            # Release the previous round once the next is stored, if this run wrote it.
+            if own_previous:
+                remove_own(spark, own_previous)
+            own_previous = path if mine else None
         store.materialize(f"labels-hops={max_hops:05d}", lambda: labels.select("id", "lab"))
     final_labels = spark.read.parquet(final)
     names = ranked.select(

@@ -47,6 +47,34 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` as a Parquet table at ``path`` unless a complete one is there.
+
+    The table is written to a unique sibling folder and renamed into place,
+    so ``path`` only ever holds a whole table.  If another run published it
+    first, that table is kept and this run's copy is removed.  Returns True
+    when this call published the table.
+    """
+    spark = df.sparkSession
+    path = path.rstrip("/")
+    if is_complete_table(spark, path):
+        return False
+    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(tmp)
+    fs, src = _fs_and_path(spark, tmp)
+    _, dst = _fs_and_path(spark, path)
+    fs.mkdirs(dst.getParent())
+    if fs.exists(dst) or not fs.rename(src, dst):
+        fs.delete(src, True)
+        if not is_complete_table(spark, path):
+            raise RuntimeError(f"could not publish table {path}")
+        return False
+    return True
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
@@ -85,8 +113,9 @@ def new_work_dir(spark: SparkSession, prefix: str) -> str:
 class RoundStore:
     """Round tables of one iterative job, stored under one folder.
 
-    Each completed round is a Parquet table ``round=NNNNN``.  A restarted
-    job calls :meth:`latest` to continue from the last complete round.
+    Each completed round is a Parquet table ``round=NNNNN``, published whole
+    (see :func:`publish_table`).  A restarted job calls :meth:`latest` to
+    continue from the last complete round.
     Rounds written by this process are released once a later round exists;
     rounds left by an earlier run are never deleted.
     """
@@ -115,21 +144,17 @@ class RoundStore:
 
     def save_round(self, n: int, df: DataFrame) -> DataFrame:
         path = self._round_path(n)
-        df.write.mode("overwrite").parquet(path)
+        mine = publish_table(df, path)
         for old in self._written:
             remove_own(self.spark, old)
-        self._written = [path]
+        self._written = [path] if mine else []
         return self.spark.read.schema(df.schema).parquet(path)
 
     def materialize(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """Read table ``name`` if a previous run finished it, else write it."""
         path = self.table(name)
         df = build()
-        if not is_complete_table(self.spark, path):
-            writer = df.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
+        publish_table(df, path, partition_by)
         # The built plan's schema also reads an empty table back correctly.
         return self.spark.read.schema(df.schema).parquet(path)
 

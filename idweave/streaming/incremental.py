@@ -14,8 +14,7 @@ components over those component pairs (a graph far smaller than the
 identifier graph) give the merges.  Only profiles whose members, weights or
 representative may have changed are rebuilt; the rest are carried over.
 Version ``N`` is computed from the newest complete version below ``N`` and
-replaces any partial attempt, so replaying a batch after a restart gives the
-same state.
+published whole, so replaying a batch after a restart gives the same state.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ from idweave.operators.links import (
 )
 from idweave.operators.mapping import latest_entries
 from idweave.operators.profiles import build_profiles, elect_representatives
-from idweave.storage import is_complete_table, list_children
+from idweave.storage import is_complete_table, list_children, publish_table
 
 MEMBERS_SCHEMA = "id long, id_type string, id_value string, weight long, component long"
 PROFILES_SCHEMA = "component long, one_id string, id_map map<string,array<string>>"
@@ -133,7 +132,7 @@ class IncrementalResolver:
         members = merged.join(renames, "component", "left").select(
             "id", "id_type", "id_value", "weight", F.coalesce("new_component", "component").alias("component")
         )
-        members.write.mode("overwrite").parquet(self._table("members", batch_id))
+        publish_table(members, self._table("members", batch_id))
         members = self._read("members", MEMBERS_SCHEMA, batch_id)
 
         # Profiles to rebuild: those holding a touched identifier, and merged ones.
@@ -148,9 +147,7 @@ class IncrementalResolver:
         )
         kept = self._read("profiles", PROFILES_SCHEMA, prev).join(affected, "component", "left_anti")
         cols = ["component", "one_id", "id_map"]
-        kept.select(*cols).unionByName(rebuilt.select(*cols)).write.mode("overwrite").parquet(
-            self._table("profiles", batch_id)
-        )
+        publish_table(kept.select(*cols).unionByName(rebuilt.select(*cols)), self._table("profiles", batch_id))
 
         if self.prior_mapping is not None:
             fresh = keyed_members.select(
@@ -161,6 +158,8 @@ class IncrementalResolver:
                 if prev is not None
                 else latest_entries(self.prior_mapping).select("one_id", "id_type", "id_value", "generate_date")
             )
-            base.join(fresh.select("id_type", "id_value"), ["id_type", "id_value"], "left_anti").select(
-                "one_id", "id_type", "id_value", "generate_date"
-            ).unionByName(fresh).write.mode("overwrite").parquet(self._table("mapping", batch_id))
+            merged_mapping = base.join(fresh.select("id_type", "id_value"), ["id_type", "id_value"], "left_anti")
+            publish_table(
+                merged_mapping.select("one_id", "id_type", "id_value", "generate_date").unionByName(fresh),
+                self._table("mapping", batch_id),
+            )

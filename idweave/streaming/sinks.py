@@ -1,8 +1,8 @@
 """Exactly-once table sinks for ``foreachBatch``.
 
-A micro-batch is written to its own folder ``batch=NNNNNNNNNN`` and
-replaces it, so a batch replayed after a restart rewrites identical rows
-instead of adding them twice.  Upsert-style results (running aggregates in
+A micro-batch is written to its own folder ``batch=NNNNNNNNNN``, published
+whole; a batch replayed after a restart finds its folder complete and adds
+nothing twice.  Upsert-style results (running aggregates in
 update mode) are read back as the latest row per key.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idweave.storage import list_children
+from idweave.storage import list_children, publish_table
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -21,8 +21,8 @@ def batch_path(path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch idempotently."""
-    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
+    """Write one micro-batch idempotently: a replayed batch finds its table in place."""
+    publish_table(df, batch_path(path, batch_id))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
