@@ -178,22 +178,34 @@ def code_digest() -> str:
     return _CODE_DIGEST
 
 
+# Inputs with more files than this are fingerprinted by file names only, to
+# spare the driver one metadata call per file.
+MAX_STATTED_FILES = 10_000
+
+
 def input_fingerprint(spark: SparkSession, df: DataFrame, *params) -> str:
     """Stable digest of a DataFrame's input files (path, size, modification time) and parameters.
 
     Jobs name their working folder after it: a restarted job over the same
     files finds its earlier rounds and resumes, while changed input or
-    parameters get a fresh folder.
+    parameters get a fresh folder.  Very large inputs are keyed by file names
+    only; rewriting a file in place under the same name then needs an
+    explicit ``state_dir`` per run.
     """
     import hashlib
 
     h = hashlib.md5(code_digest().encode())
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for f in sorted(df.inputFiles()):
-        hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f))
-        st = hpath.getFileSystem(conf).getFileStatus(hpath)
-        h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+    files = sorted(df.inputFiles())
+    stat = len(files) <= MAX_STATTED_FILES
+    for f in files:
+        if stat:
+            hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f))
+            st = hpath.getFileSystem(conf).getFileStatus(hpath)
+            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+        else:
+            h.update(f"{f}\n".encode())
     h.update(repr(params).encode())
     return h.hexdigest()
 
