@@ -43,17 +43,20 @@ def vertex_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def degree_distribution(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Number of vertices per degree (distinct neighbours over kept edges), zero included."""
     deg = vertex_degrees(vertices, edges)
     return deg.groupBy("degree").agg(F.count(F.lit(1)).alias("vertices"))
 
 
 def hub_identifiers(vertices: DataFrame, edges: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` vertices with the most distinct neighbours (ties by type, then value)."""
     deg = vertex_degrees(vertices, edges)
     top = _ranked_top(deg, [F.desc("degree"), F.asc("id_type"), F.asc("id_value")], n)
     return top.select("rank", "id_type", "id_value", "degree", "weight")
 
 
 def edge_weight_distribution(edges: DataFrame) -> DataFrame:
+    """Number of distinct vertex pairs per edge weight, self pairs left out."""
     pairs = edges.where(F.col("src") != F.col("dst"))
     return pairs.groupBy("weight").agg(F.count(F.lit(1)).alias("edges"))
 
@@ -72,6 +75,7 @@ def stranded_identifiers(vertices: DataFrame, edges: DataFrame, threshold: float
 
 
 def values_shared_across_types(vertices: DataFrame) -> DataFrame:
+    """Values held by vertices of two or more types, with those types sorted."""
     per_value = vertices.groupBy("id_value").agg(F.sort_array(F.collect_set("id_type")).alias("types"))
     return per_value.withColumn("n_types", F.size("types").cast("long")).where(F.col("n_types") >= 2)
 
@@ -106,6 +110,7 @@ def link_type_pairs(keyed: DataFrame) -> DataFrame:
 
 
 def identifier_first_last_seen(links: DataFrame) -> DataFrame:
+    """Per identifier: first and last ingestion time and endpoint occurrences."""
     ends = links.select(
         F.inline(
             F.array(
@@ -130,6 +135,7 @@ def _lag_days(links: DataFrame) -> DataFrame:
 
 
 def late_link_report(links: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per source and UTC arrival day: rows, late rows, undated rows and the largest lag."""
     lagged = _lag_days(links).withColumn("arrival_day", utc_day_text("ingested_at"))
     late = F.col("_lag") >= late_after_days
     return lagged.groupBy("source", "arrival_day").agg(
@@ -171,6 +177,7 @@ def profile_sizes(membership: DataFrame) -> DataFrame:
 
 
 def profile_size_distribution(membership: DataFrame) -> DataFrame:
+    """Number of profiles per member count."""
     return profile_sizes(membership).groupBy("members").agg(F.count(F.lit(1)).alias("profiles"))
 
 
@@ -182,10 +189,12 @@ def largest_profiles(membership: DataFrame, representatives: DataFrame, n: int =
 
 
 def profile_type_counts(membership: DataFrame) -> DataFrame:
+    """Distinct identifiers per profile and exact type."""
     return membership.groupBy("one_id", "id_type").agg(F.count(F.lit(1)).alias("n_values"))
 
 
 def multi_account_profiles(membership: DataFrame, account_type: str = "id") -> DataFrame:
+    """Profiles with at least two vertices of ``account_type``, with account and member counts."""
     per = membership.groupBy("one_id").agg(
         F.sum(F.when(F.col("id_type") == account_type, 1).otherwise(0)).cast("long").alias("accounts"),
         F.count(F.lit(1)).alias("members"),
@@ -215,6 +224,7 @@ def rows_by_profile(keyed: DataFrame, membership: DataFrame) -> DataFrame:
 
 
 def profile_activity(keyed: DataFrame, membership: DataFrame) -> DataFrame:
+    """Link rows and first/last real observation day per profile."""
     rows = rows_by_profile(keyed, membership).withColumn("_day", calendar_day("link_date"))
     agg = rows.groupBy("one_id").agg(
         F.count(F.lit(1)).alias("link_rows"),
@@ -230,6 +240,7 @@ def profile_activity(keyed: DataFrame, membership: DataFrame) -> DataFrame:
 
 
 def profile_sources(keyed: DataFrame, membership: DataFrame) -> DataFrame:
+    """Sorted distinct non-null sources of each profile's link rows, and their number."""
     rows = rows_by_profile(keyed, membership).select("one_id", "source").distinct()
     agg = rows.groupBy("one_id").agg(F.sort_array(F.collect_set("source")).alias("sources"))
     return agg.withColumn("n_sources", F.size("sources").cast("long"))

@@ -35,10 +35,12 @@ CONTRACT_BUCKETS = 2
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
 def links_of(spark: SparkSession, tables: str) -> DataFrame:
+    """The delivered link rows of a folder of tables."""
     return read_table(spark, tables, "id_links")
 
 
@@ -71,46 +73,57 @@ def _graph(spark, tables, threshold: float = 0):
 
 
 def normalize_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Link rows with the fields the jobs use and unit weights (10) on both endpoints and the link."""
     return L.normalize_links(links_of(spark, tables))
 
 
 def assign_vertex_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Normalized links with 60-bit vertex ids for both endpoints (null where incomplete)."""
     return _keyed(spark, tables)
 
 
 def canonicalize_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """One undirected row per link with two vertex endpoints: src <= dst, link weight 10."""
     return L.canonicalize_edges(_keyed(spark, tables))
 
 
 def aggregate_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """One weighted edge per vertex pair: 10 x its links in either direction (self pairs included)."""
     return L.aggregate_edges(L.canonicalize_edges(_keyed(spark, tables)))
 
 
 def filter_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Edges seen in at least two links (weight >= 20): the trusted pairs."""
     return L.filter_edges(aggregate_edges(spark, tables), TRUSTED_THRESHOLD)
 
 
 def explode_endpoints(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per complete endpoint of every link: the raw material of vertex weights."""
     return L.explode_endpoints(_keyed(spark, tables))
 
 
 def aggregate_vertices(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per distinct identifier with its weight, 10 x its endpoint occurrences."""
     return L.aggregate_vertices(L.explode_endpoints(_keyed(spark, tables)))
 
 
 def vertex_id_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct identifiers sharing a vertex id; resolution must stop if any exist."""
     return L.vertex_id_collisions(aggregate_vertices(spark, tables))
 
 
 def encode_id_types(spark: SparkSession, tables: str) -> DataFrame:
+    """Vertices with their type replaced by the dictionary's compact code (null when unknown)."""
     return L.encode_id_types(aggregate_vertices(spark, tables), read_table(spark, tables, "id_types"))
 
 
 def decode_id_types(spark: SparkSession, tables: str) -> DataFrame:
+    """Encoded vertices with type names restored from the dictionary."""
     return L.decode_id_types(encode_id_types(spark, tables), read_table(spark, tables, "id_types"))
 
 
 def dedupe_link_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per distinct delivered link row with the number of copies that arrived."""
     return L.dedupe_link_rows(links_of(spark, tables))
 
 
@@ -122,10 +135,12 @@ def _pairs(spark, tables) -> DataFrame:
 
 
 def adjacency_lists(spark: SparkSession, tables: str) -> DataFrame:
+    """Sorted, repeat-free neighbour ids of every identifier that has a link."""
     return G.adjacency_lists(_pairs(spark, tables))
 
 
 def edge_triplets(spark: SparkSession, tables: str) -> DataFrame:
+    """Every linked pair with both endpoints' types, values and weights."""
     return G.edge_triplets(aggregate_vertices(spark, tables), _pairs(spark, tables))
 
 
@@ -137,10 +152,12 @@ def _components(res: Resolution) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Every identifier's component, named by the smallest vertex id in it."""
     return _components(resolution(spark, links_of(spark, tables))).select("id", "component")
 
 
 def elect_representatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Each component's representative: lowest weight, then smallest value, then smallest type."""
     res = resolution(spark, links_of(spark, tables))
     comp = _components(res).select("one_id", "component").distinct()
     return res.representatives.join(comp, "one_id").select(
@@ -149,19 +166,23 @@ def elect_representatives(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def contract_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Links contracted within two buckets: every non-root node with its bucket-local root."""
     return G.contract_edges(_pairs(spark, tables), CONTRACT_BUCKETS)
 
 
 def rebalance_stars(spark: SparkSession, tables: str) -> DataFrame:
+    """Contracted pairs rewired into sub-stars of at most 1024 per root."""
     return G.rebalance_stars(contract_edges(spark, tables))
 
 
 def simplify_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Trusted edges (weight >= 20) contracted and rebalanced: a shallow edge list, same components."""
     kept = L.filter_edges(_pairs(spark, tables), TRUSTED_THRESHOLD)
     return G.simplify_edges(kept, CONTRACT_BUCKETS)
 
 
 def propagate_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Each identifier with the best label within 100 hops, as capped propagation leaves it."""
     res = resolution(spark, links_of(spark, tables), max_hops=G.DEFAULT_MAX_HOPS)
     held = res.membership.join(res.representatives, "one_id")
     return held.select(
@@ -178,45 +199,55 @@ def propagate_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def assign_one_id(spark: SparkSession, tables: str) -> DataFrame:
+    """The narrow mapping: every identifier with the one_id of its group."""
     return resolution(spark, links_of(spark, tables)).mapping
 
 
 def build_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles of the standing mapping: one row per one_id with its identifiers by type."""
     return P.build_profiles(read_table(spark, tables, "prior_mapping"))
 
 
 def stamp_generate_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles of the standing mapping stamped with a fixed run day."""
     return P.stamp_generate_date(build_profiles(spark, tables), STAMP_RUN_DATE)
 
 
 def resolve_identities(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles of all links at threshold 0, stamped with today's date."""
     return _profiles(resolution(spark, links_of(spark, tables)))
 
 
 def resolve_identities_simplified(spark: SparkSession, tables: str) -> DataFrame:
+    """The same profiles, computed over edges simplified into shallow stars first."""
     return _profiles(resolution(spark, links_of(spark, tables), simplify=True))
 
 
 def resolve_identities_threshold(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles that trust only pairs seen at least twice (threshold 20)."""
     return _profiles(resolution(spark, links_of(spark, tables), threshold=TRUSTED_THRESHOLD))
 
 
 def resolve_identities_capped(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles as capped propagation gives them: labels spread at most 100 hops."""
     return _profiles(resolution(spark, links_of(spark, tables), max_hops=G.DEFAULT_MAX_HOPS))
 
 
 def resolve_identities_capped_simplified(spark: SparkSession, tables: str) -> DataFrame:
+    """Capped propagation (100 rounds) over simplified edges."""
     res = resolution(spark, links_of(spark, tables), simplify=True, max_hops=G.DEFAULT_MAX_HOPS)
     return _profiles(res)
 
 
 def resolve_identities_deduplicated(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles after collapsing exact re-deliveries, so re-sent files do not move representatives."""
     distinct = L.dedupe_link_rows(links_of(spark, tables)).drop("copies")
     state = keyed_work_dir(spark, "resolve-dedup", links_of(spark, tables))
     return _profiles(resolve_graph(distinct, state_dir=state))
 
 
 def resolve_combined_deliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles over the parsed links plus the newer raw lines that pass validation."""
     parsed = links_of(spark, tables).select(*S.RAW_LINK_FIELDS)
     lines = read_table(spark, tables, "link_lines")
     accepted, _ = S.validate_link_lines(lines)
@@ -229,18 +260,21 @@ def resolve_combined_deliveries(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validate_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted link lines as typed rows; the rejected ones are written to a quarantine table beside them."""
     out = new_work_dir(spark, "validated")
     S.write_validated_lines(read_table(spark, tables, "link_lines"), f"{out}/accepted", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/accepted")
 
 
 def quarantine_link_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected link lines with the first check each fails, read back from the quarantine table."""
     out = new_work_dir(spark, "validated")
     S.write_validated_lines(read_table(spark, tables, "link_lines"), f"{out}/accepted", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 
 def write_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles written to a fresh folder as Parquet (map kept) and read back."""
     out = new_work_dir(spark, "profiles")
     profiles = resolve_identities(spark, tables)
     S.write_profiles(profiles, out)
@@ -248,6 +282,7 @@ def write_profiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_profiles_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles exported as CSV with a header, id_map as JSON text, and read back."""
     out = new_work_dir(spark, "profiles-csv")
     S.write_profiles_csv(resolve_identities(spark, tables), out)
     return S.read_profiles_csv(spark, out)
@@ -261,27 +296,33 @@ def _prior(spark, tables) -> DataFrame:
 
 
 def upsert_mapping(spark: SparkSession, tables: str) -> DataFrame:
+    """The standing mapping with today's mapping merged in by identifier."""
     return M.upsert_mapping(assign_one_id(spark, tables), _prior(spark, tables), UPSERT_RUN_DATE)
 
 
 def mapping_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Identifiers that are new, retired or moved compared with the standing mapping."""
     return M.mapping_changes(assign_one_id(spark, tables), _prior(spark, tables))
 
 
 def profile_merges_and_splits(spark: SparkSession, tables: str) -> DataFrame:
+    """Today's profiles that merge several old ones, and old ones that fall apart."""
     return M.profile_merges_and_splits(assign_one_id(spark, tables), _prior(spark, tables))
 
 
 def lookup_prior_identifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Every identifier of the standing mapping with today's one_id and profile size."""
     res = resolution(spark, links_of(spark, tables))
     return M.lookup_identifiers(_prior(spark, tables), res.membership)
 
 
 def conflicting_prior_mappings(spark: SparkSession, tables: str) -> DataFrame:
+    """Identifiers the standing mapping files under more than one one_id."""
     return M.conflicting_prior_mappings(_prior(spark, tables))
 
 
 def reconcile_prior_mapping(spark: SparkSession, tables: str) -> DataFrame:
+    """one_ids of the standing mapping joined transitively through shared identifiers."""
     return M.reconcile_prior_mapping(_prior(spark, tables))
 
 
@@ -289,45 +330,55 @@ def reconcile_prior_mapping(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stranded_identifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Identifiers that have links but lose all of them at threshold 20."""
     vertices, edges = _graph(spark, tables)
     return R.stranded_identifiers(vertices, edges, TRUSTED_THRESHOLD)
 
 
 def edge_weight_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of vertex pairs per edge weight: evidence for choosing a threshold."""
     return R.edge_weight_distribution(aggregate_edges(spark, tables))
 
 
 def degree_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of identifiers per count of distinct neighbours, zero included."""
     vertices, edges = _graph(spark, tables)
     return R.degree_distribution(vertices, edges)
 
 
 def hub_identifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """The 100 identifiers with the most distinct neighbours."""
     vertices, edges = _graph(spark, tables)
     return R.hub_identifiers(vertices, edges)
 
 
 def values_shared_across_types(spark: SparkSession, tables: str) -> DataFrame:
+    """Values that occur under two or more identifier types."""
     return R.values_shared_across_types(aggregate_vertices(spark, tables))
 
 
 def id_type_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Type spellings that differ only in case or surrounding white space."""
     return R.id_type_variants(links_of(spark, tables))
 
 
 def link_type_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and distinct vertex pairs per unordered pair of identifier types."""
     return R.link_type_pairs(_keyed(spark, tables))
 
 
 def identifier_first_last_seen(spark: SparkSession, tables: str) -> DataFrame:
+    """First and last arrival time and occurrence count of every identifier."""
     return R.identifier_first_last_seen(links_of(spark, tables))
 
 
 def late_link_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source and arrival day: rows, late rows (observed two or more days earlier), undated rows."""
     return R.late_link_report(links_of(spark, tables))
 
 
 def link_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source: rows, missing endpoints, self-links, undated and exactly repeated rows."""
     return R.link_quality_report(links_of(spark, tables))
 
 
@@ -336,62 +387,75 @@ def _res(spark, tables) -> Resolution:
 
 
 def profile_size_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of profiles per member count."""
     return R.profile_size_distribution(_res(spark, tables).membership)
 
 
 def largest_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """The 100 largest profiles with their representative."""
     res = _res(spark, tables)
     return R.largest_profiles(res.membership, res.representatives)
 
 
 def profile_type_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct identifiers per profile and type."""
     return R.profile_type_counts(_res(spark, tables).membership)
 
 
 def multi_account_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles holding two or more accounts (type 'id')."""
     return R.multi_account_profiles(_res(spark, tables).membership)
 
 
 def profile_type_signatures(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of profiles per sorted set of identifier types."""
     return R.profile_type_signatures(_res(spark, tables).membership)
 
 
 def profile_depth(spark: SparkSession, tables: str) -> DataFrame:
+    """Most hops from each profile's representative to any member."""
     res = _res(spark, tables)
     return R.profile_depth(res.membership, res.edges, res.representatives)
 
 
 def profile_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Link rows and first/last real observation day per profile."""
     res = _res(spark, tables)
     return R.profile_activity(res.keyed_links, res.membership)
 
 
 def profile_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct source tables that contributed links to each profile."""
     res = _res(spark, tables)
     return R.profile_sources(res.keyed_links, res.membership)
 
 
 def profile_counts_by_threshold(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles and one-member profiles at thresholds 0, 10, ..., 100."""
     vertices, _ = _graph(spark, tables)
     return R.profile_counts_by_threshold(vertices, _pairs(spark, tables), R.SWEEP_THRESHOLDS)
 
 
 def approx_distinct_identifiers_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    """HyperLogLog estimate of distinct identifiers per type."""
     ends = explode_endpoints(spark, tables)
     return approx_distinct_by(ends, "id_type", F.col("id"), "approx_identifiers")
 
 
 def approx_distinct_pairs_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """HyperLogLog estimate of distinct unordered vertex pairs per source."""
     keyed = _keyed(spark, tables).where(F.col("left_id").isNotNull() & F.col("right_id").isNotNull())
     pair = F.struct(F.least("left_id", "right_id"), F.greatest("left_id", "right_id"))
     return approx_distinct_by(keyed, "source", pair, "approx_pairs")
 
 
 def approx_heavy_endpoints(spark: SparkSession, tables: str) -> DataFrame:
+    """Identifiers with at least 0.1% of all endpoint occurrences, from bounded-memory summaries."""
     return heavy_endpoints(explode_endpoints(spark, tables))
 
 
 def approx_profile_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile and exact maximum of profile sizes."""
     sizes = R.profile_sizes(_res(spark, tables).membership)
     return approx_quantiles(sizes, "members", name="members").withColumn(
         "members", F.col("members").cast("long")

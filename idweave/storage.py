@@ -24,6 +24,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -34,6 +35,7 @@ def is_complete_table(spark: SparkSession, path: str) -> bool:
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (none if it is missing)."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []

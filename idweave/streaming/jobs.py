@@ -38,6 +38,7 @@ STREAM_UPSERT_RUN_DATE = "20261231"
 
 
 def table_path(tables: str, name: str) -> str:
+    """Path of table ``name`` in a folder of Parquet tables."""
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
@@ -200,11 +201,13 @@ def validate_stream(spark: SparkSession, tables: str) -> str:
 
 
 def stream_validate_link_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted link lines of the streaming validation, each line once."""
     work = validate_stream(spark, tables)
     return read_batches(spark, f"{work}/accepted", VALIDATED_SCHEMA).drop("batch")
 
 
 def stream_quarantine_link_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected link lines of the streaming validation with their reasons, each line once."""
     work = validate_stream(spark, tables)
     return read_batches(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).drop("batch")
 

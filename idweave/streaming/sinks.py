@@ -17,6 +17,7 @@ from idweave.storage import list_children, publish_table
 
 
 def batch_path(path: str, batch_id: int) -> str:
+    """Folder of one micro-batch under a sink folder."""
     return f"{path.rstrip('/')}/batch={batch_id:010d}"
 
 
