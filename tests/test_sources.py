@@ -76,3 +76,20 @@ def test_written_profiles_read_back(spark, scratch):
     for oid, m in brute.as_profiles(prof).items():
         assert json.loads(back[oid]) == m
     assert '{"Name":["José"],"id":["u1"],"phone":["5"]}' in back.values()
+
+
+def test_command_line_job(spark, scratch):
+    from idweave.cli import main
+
+    # Made-up link file.
+    import os
+
+    os.makedirs(f"{scratch}/in/dt=1")
+    with open(f"{scratch}/in/dt=1/a.txt", "w", encoding="utf-8") as f:
+        f.write("id;u1;phone;555;t;{};20261201;g;s\nphone;555;id;u2\n\nid;u3;Email;x@y\n")
+    assert main([f"{scratch}/in", f"{scratch}/out", "--run-date", "20261231"]) == 0
+    got = brute.as_profiles(S.read_profiles(spark, f"{scratch}/out"))
+    assert got == {
+        brute.one_id(("id", "u1")): {"id": ["u1", "u2"], "phone": ["555"]},
+        brute.one_id(("id", "u3")): {"Email": ["x@y"], "id": ["u3"]},
+    }
