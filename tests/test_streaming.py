@@ -75,11 +75,17 @@ def test_dedupe_stream_keeps_each_row_once(spark, multi_file_tables, small_table
 
 
 def test_hourly_volume_stream(spark, multi_file_tables, small_tables):
-    got = {(r.window_start.isoformat(), r.source): r.rows for r in streams.stream_link_volume_hourly(spark, multi_file_tables).collect()}
-    want = {
-        (h.replace(tzinfo=None).isoformat(), s): n
-        for h, s, n in _exact(small_tables, "SELECT date_trunc('hour', ingested_at), source, count(*) FROM id_links GROUP BY ALL")
+    got = {
+        (r.window_start.isoformat(), r.source): (r.rows, r.late_rows)
+        for r in streams.stream_link_volume_hourly(spark, multi_file_tables).collect()
     }
+    sql = """
+        SELECT date_trunc('hour', ingested_at), source, count(*),
+               count(*) FILTER (WHERE regexp_matches(link_date, '^[0-9]{8}$')
+                 AND date_diff('day', CAST(try_strptime(link_date, '%Y%m%d') AS DATE),
+                               CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)) >= 2)
+        FROM id_links GROUP BY ALL"""
+    want = {(h.replace(tzinfo=None).isoformat(), s): (n, late) for h, s, n, late in _exact(small_tables, sql)}
     assert got == want
 
 
