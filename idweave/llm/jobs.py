@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.llm import fertility, mixing, quality_model, secret_scan, sharding, token_files
+from idweave.llm import fertility, mixing, near_duplicates, quality_model, secret_scan, sharding, token_files
 from idweave.llm.tables import stored
 from idweave.storage import new_work_dir
 
@@ -120,3 +120,14 @@ def repeat_mixed_documents(spark: SparkSession, documents: DataFrame, tables: st
 def place_in_shards(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Documents with their shard of 16 shards of near equal bytes."""
     return sharding.assign_shards(documents, SHARDS)
+
+
+def find_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's class of near duplicates, named by its smallest document id."""
+    classes = near_duplicates.near_duplicate_classes(_table(spark, tables, "documents").select("doc_id", "text"))
+    return classes.select("doc_id", "class_id", "class_size")
+
+
+def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
+    """One document of each class of near duplicates."""
+    return near_duplicates.keep_one_of_each(documents)
