@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.llm import fertility, mixing, near_duplicates, quality_model, secret_scan, sharding, token_files
+from idweave.llm import fertility, latent_search, mixing, near_duplicates, quality_model, secret_scan, sharding, token_files
 from idweave.llm.tables import stored
 from idweave.storage import new_work_dir
 
@@ -131,3 +131,15 @@ def find_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """One document of each class of near duplicates."""
     return near_duplicates.keep_one_of_each(documents)
+
+
+def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark items found in documents, word for word or as paraphrases."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    return latent_search.find_leaks(documents, _table(spark, tables, "benchmark")).drop("id")
+
+
+def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
+    """Documents in which no benchmark item is found."""
+    leaks = latent_search.find_leaks(documents, _table(spark, tables, "benchmark")).select(F.col("id").alias("_leak"))
+    return documents.join(stored(leaks.distinct(), "leaks"), F.xxhash64("text") == F.col("_leak"), "left_anti")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are hashed in slices of about this many bytes, which bounds memory
 # whatever the batch size is (a longer text forms a slice of its own).
@@ -20,6 +21,8 @@ SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_PUNCTUATION = _SPACE.copy()
+_PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS = {"n": 0}
@@ -86,11 +89,16 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         low = high
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of the given texts; equal words get equal hashes."""
+def hash_words(texts: pa.Array, plain: bool = False) -> Words:
+    """Hash every word of the given texts; equal words get equal hashes.
+
+    With ``plain``, case does not matter and ASCII punctuation separates words.
+    """
+    if plain:
+        texts = pc.utf8_lower(texts)
     data, offsets = text_bytes(texts)
     n = len(data)
-    solid = ~_SPACE[data]
+    solid = ~(_PUNCTUATION if plain else _SPACE)[data]
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(solid & (edge[:-1] | np.concatenate([[True], ~solid[:-1]])[:n]))
