@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.llm import fertility, latent_search, mixing, near_duplicates, quality_model, secret_scan, sharding, token_files
+from idweave.llm import fertility, latent_search, mixing, near_duplicates, page_text, quality_model, secret_scan, sharding, token_files
 from idweave.llm.tables import stored
 from idweave.storage import new_work_dir
 
@@ -143,3 +143,9 @@ def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables: str)
     """Documents in which no benchmark item is found."""
     leaks = latent_search.find_leaks(documents, _table(spark, tables, "benchmark")).select(F.col("id").alias("_leak"))
     return documents.join(stored(leaks.distinct(), "leaks"), F.xxhash64("text") == F.col("_leak"), "left_anti")
+
+
+def extract_page_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    texts = page_text.extract_text(_table(spark, tables, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
