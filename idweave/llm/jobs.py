@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.llm import fertility, latent_search, mixing, near_duplicates, page_text, quality_model, secret_scan, sharding, token_files
+from idweave.llm import fertility, latent_search, license_scan, mixing, near_duplicates, page_text, quality_model, secret_scan, sharding, token_files
 from idweave.llm.tables import stored
 from idweave.storage import new_work_dir
 
@@ -149,3 +149,8 @@ def extract_page_text(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every page and its length in code points."""
     texts = page_text.extract_text(_table(spark, tables, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """License notices in all documents, with matched share and place."""
+    return license_scan.scan_licenses(_table(spark, tables, "documents"))
