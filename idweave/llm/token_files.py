@@ -35,11 +35,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.llm.vocabulary import ByteLevelEncoder
+from idweave.llm.vocabulary import ByteLevelEncoder, per_process
 from idweave.llm.words import slices
 
 MAGIC = b"IDWTOK01"
-END_ID = 0
+# Id 0 ends every document.
+END = b"\0\0"
 HEADER = len(MAGIC) + 32
 FOOTER = "<QQ"
 # The dictionary is trained on at most this many documents.
@@ -74,8 +75,8 @@ def train_dictionary(documents: DataFrame, vocabulary: str, sample: int = DICTIO
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        encoder = ByteLevelEncoder(vocabulary)
-        frames = [_serialise(ids) for b in batches for ids in encoder.encode([t or "" for t in b.column("text").to_pylist()])]
+        encode = per_process(vocabulary, lambda: ByteLevelEncoder(vocabulary)).encode
+        frames = [encode(t or "") + END for b in batches for t in b.column("text").to_pylist()]
         try:
             trained = zstandard.train_dictionary(DICTIONARY_BYTES, sorted(frames)).as_bytes()
         except zstandard.ZstdError:
@@ -86,10 +87,6 @@ def train_dictionary(documents: DataFrame, vocabulary: str, sample: int = DICTIO
     return bytes(found[0][0]) if found else b""
 
 
-def _serialise(ids: bytes) -> bytes:
-    return np.append(np.frombuffer(ids, "<u4"), END_ID).astype("<u2").tobytes()
-
-
 def write_token_files(documents: DataFrame, vocabulary: str, folder: str) -> list[TokenFile]:
     """Encode ``documents`` (``doc_id, text``) into token files under ``folder``.
 
@@ -106,7 +103,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, folder: str) -> lis
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        encoder = ByteLevelEncoder(vocabulary)
+        encode = per_process(vocabulary, lambda: ByteLevelEncoder(vocabulary)).encode
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared).compress
         number = TaskContext.get().partitionId()
@@ -119,8 +116,8 @@ def write_token_files(documents: DataFrame, vocabulary: str, folder: str) -> lis
                 for low, high in slices(batch.column("text")):
                     part = batch.slice(low, high - low)
                     ids.append(part.column("doc_id"))
-                    for encoded in encoder.encode([t or "" for t in part.column("text").to_pylist()]):
-                        data = _serialise(encoded)
+                    for text in part.column("text").to_pylist():
+                        data = encode(text or "") + END
                         frame = compress(data)
                         out.write(frame)
                         end += len(frame)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+import sys
 
 import numpy as np
 
@@ -21,14 +23,47 @@ _WHITE = "".join(
 # between words.  The byte-level pattern never joins characters across these
 # borders, so pieces can be encoded one by one.
 PIECE = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+# Letters, digits and signs of ordinary Latin text, split as the byte-level pattern does.
+_LATIN = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_SIMPLE = re.compile(f" ?[{_LATIN}0-9!-/:-@\\[-`{{-~]+")
+_TOKEN = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LATIN}]+| ?[0-9]+| ?[^ {_LATIN}0-9]+")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-MAX_STORED_PIECES = 400_000
+MAX_STORED_PIECES = 1_000_000
 # Longer pieces are encoded but not stored.
 MAX_STORED_CHARS = 64
 
 
+def per_process(name: str, make):
+    """An object that all tasks of a worker process share."""
+    objects = sys.__dict__.setdefault("_idweave_objects", {})
+    if name not in objects:
+        objects[name] = make()
+    return objects[name]
+
+
+def _byte_characters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
+
+
+class _Ids(dict):
+    """Ids of pieces, encoded when first asked for."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(piece) <= MAX_STORED_CHARS:
+            self[piece] = ids
+        return ids
+
+
 class ByteLevelEncoder:
-    """Byte-level BPE ids of whole texts, as little-endian unsigned 32-bit integers."""
+    """Byte-level BPE ids of whole texts, as little-endian unsigned 16-bit integers."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -37,25 +72,27 @@ class ByteLevelEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         # A special token's string inside a text is ordinary text.
         self.tokenizer.encode_special_tokens = True
-        self.stored: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.letters = _byte_characters()
+        self.tokens = _Ids(self._encode_token)
+        self.pieces = _Ids(self._encode_piece)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [PIECE.findall(text) for text in texts]
-        stored = self.stored
-        if len(stored) > MAX_STORED_PIECES:
-            stored.clear()
-        missing = list({p for text in pieces for p in text if p not in stored})
-        extra: list[str] = []
-        if missing:
-            encoded = self.tokenizer.encode_batch(missing, add_special_tokens=False)
-            for piece, ids in zip(missing, encoded):
-                stored[piece] = np.array(ids.ids, dtype="<u4").tobytes()
-                if len(piece) > MAX_STORED_CHARS:
-                    extra.append(piece)
-        out = [b"".join(map(stored.__getitem__, text)) for text in pieces]
-        for piece in extra:
-            del stored[piece]
-        return out
+    def _encode_token(self, token: str) -> bytes:
+        found = self.model.tokenize(token.encode().decode("latin-1").translate(self.letters))
+        return struct.pack(f"<{len(found)}H", *[t.id for t in found])
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if _SIMPLE.fullmatch(piece):
+            tokens = _TOKEN.findall(piece)
+            return self.tokens[piece] if len(tokens) == 1 else b"".join([self.tokens[t] for t in tokens])
+        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}H", *ids)
+
+    def encode(self, text: str) -> bytes:
+        if len(self.pieces) > MAX_STORED_PIECES:
+            self.pieces.clear()
+            self.tokens.clear()
+        return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
 
 
 class WordPieces:
