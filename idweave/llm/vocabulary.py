@@ -27,8 +27,10 @@ PIECE = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _LATIN = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff"
 _SIMPLE = re.compile(f" ?[{_LATIN}0-9!-/:-@\\[-`{{-~]+")
 _TOKEN = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LATIN}]+| ?[0-9]+| ?[^ {_LATIN}0-9]+")
+# White space that is neither a blank nor a line end.
+_OTHER_WHITE = re.compile("[" + "".join(c for c in _WHITE if c not in " \n") + "]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-MAX_STORED_PIECES = 1_000_000
+MAX_STORED_PIECES = 1_500_000
 # Longer pieces are encoded but not stored.
 MAX_STORED_CHARS = 64
 
@@ -77,23 +79,50 @@ class ByteLevelEncoder:
         self.tokens = _Ids(self._encode_token)
         self.pieces = _Ids(self._encode_piece)
 
+        self.words = _Ids(self._encode_word)
+
     def _encode_token(self, token: str) -> bytes:
         found = self.model.tokenize(token.encode().decode("latin-1").translate(self.letters))
         return struct.pack(f"<{len(found)}H", *[t.id for t in found])
 
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word with what stands before it: its own line end, or else a blank."""
+        if word[0] == "\n":
+            return self.tokens["\n"] + self._encode_piece(word[1:])
+        if word.isascii() and word.isalpha():
+            found = self.model.tokenize(self.letters[0x20] + word)
+            return struct.pack(f"<{len(found)}H", *[t.id for t in found])
+        return self._encode_piece(" " + word)
+
     def _encode_piece(self, piece: str) -> bytes:
         if _SIMPLE.fullmatch(piece):
             tokens = _TOKEN.findall(piece)
-            return self.tokens[piece] if len(tokens) == 1 else b"".join([self.tokens[t] for t in tokens])
+            return b"".join([self.tokens[t] for t in tokens])
         ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}H", *ids)
 
     def encode(self, text: str) -> bytes:
-        if len(self.pieces) > MAX_STORED_PIECES:
-            self.pieces.clear()
-            self.tokens.clear()
+        if len(self.words) + len(self.pieces) > MAX_STORED_PIECES:
+            for stored in (self.words, self.pieces, self.tokens):
+                stored.clear()
+        if self._is_plain(text):
+            words = text.replace("\n", " \n").split(" ")
+            words[0] = "\n" + words[0]
+            # The line end put before the first word is taken off again.
+            return b"".join(map(self.words.__getitem__, words))[2:]
         return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
 
+    @staticmethod
+    def _is_plain(text: str) -> bool:
+        """Whether single blanks and line ends are the only white space, and only between words."""
+        return (
+            bool(text)
+            and text[0] not in " \n"
+            and text[-1] not in " \n"
+            and not any(pair in text for pair in ("  ", " \n", "\n ", "\n\n"))
+            and not _OTHER_WHITE.search(text)
+        )
+
 
 class WordPieces:
     """SentencePiece ids of single words, as little-endian unsigned 16-bit integers."""
