@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 FEATURES = 1 << 19
 SAMPLE = 16_000
-# A feature stays when the mean grade of its documents lies this many
-# standard errors from the overall mean, in at least so many documents.
+# A feature stays when the share of its documents at or above some grade lies
+# this many standard errors from the overall share, in at least so many documents.
 MIN_DEVIATION = 4.0
 MIN_DOCUMENTS = 5
 STEPS = 250
@@ -114,8 +114,11 @@ def fit_ordinal(texts: list[str], grades: np.ndarray) -> OrdinalModel:
     column, value = np.concatenate(columns), np.concatenate(values)
     row = np.repeat(np.arange(len(texts)), sizes)
     documents = np.bincount(column, minlength=FEATURES)
-    mean = np.bincount(column, weights=grades[row], minlength=FEATURES) / np.maximum(documents, 1)
-    deviation = np.abs(mean - grades.mean()) / grades.std() * np.sqrt(documents)
+    deviation = np.zeros(FEATURES)
+    for j in range(1, top + 1):
+        above = (grades >= j).astype(float)
+        share = np.bincount(column, weights=above[row], minlength=FEATURES) / np.maximum(documents, 1)
+        deviation = np.maximum(deviation, np.abs(share - above.mean()) / max(above.std(), 1e-9) * np.sqrt(documents))
     features = np.flatnonzero((deviation >= MIN_DEVIATION) & (documents >= MIN_DOCUMENTS))
     place = np.full(FEATURES, -1)
     place[features] = np.arange(len(features))
