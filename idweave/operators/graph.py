@@ -10,11 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +27,6 @@ DEFAULT_MAX_HOPS = 100
 # Hub splitting: nodes of one root are spread over this many sub-stars.
 STAR_FANOUT = 1024
 
-# Largest edge bucket contracted in one Python worker; larger buckets use
-# distributed rounds instead.
-MAX_LOCAL_BUCKET_EDGES = 2_000_000
-
-# Ship this module's functions to Python workers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Rounds between durable writes of the label table during propagation.
-PROPAGATION_CHECKPOINT_EVERY = 10
-
 
 def _store(spark: SparkSession, state_dir: str | None, prefix: str) -> RoundStore:
     return RoundStore(spark, state_dir or new_work_dir(spark, prefix))
@@ -246,54 +232,15 @@ def connected_components(
     )
 
 
-def _bucket_union_find(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over one bucket's edges: ``bucket, node, root`` for non-roots."""
-    ids, index = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]), return_inverse=True)
-    parent = list(range(len(ids)))
-
-    def find(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    half = len(pdf)
-    for a, b in zip(index[:half].tolist(), index[half:].tolist()):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            # Ids are sorted, so the smaller index is the smaller id.
-            parent[max(ra, rb)] = min(ra, rb)
-    roots = np.fromiter((find(i) for i in range(len(ids))), dtype=np.int64, count=len(ids))
-    moved = roots != np.arange(len(ids))
-    bucket = int(pdf["bucket"].iloc[0]) if half else 0
-    return pd.DataFrame(
-        {"bucket": np.full(int(moved.sum()), bucket, dtype=np.int32), "node": ids[moved], "root": ids[roots[moved]]}
-    )
-
-
-def contract_edges(
-    edges: DataFrame,
-    buckets: int = 2,
-    *,
-    state_dir: str | None = None,
-    max_local_edges: int = MAX_LOCAL_BUCKET_EDGES,
-) -> DataFrame:
+def contract_edges(edges: DataFrame, buckets: int = 2, *, state_dir: str | None = None) -> DataFrame:
     """Within each edge bucket (``src mod buckets``), point nodes at their local root.
 
     Local components use only that bucket's edges; a node's root is the
     smallest id it reaches there.  One row ``bucket, node, root`` per
-    non-root node.  When a count shows every bucket has at most
-    ``max_local_edges`` edges, each bucket is contracted in one pass by a
-    union-find in its own Python worker; otherwise the local components are
-    found by the distributed star rounds, scoped by bucket, so no bucket has
-    to fit in one task.
+    non-root node.  The components are found by star rounds scoped by bucket,
+    so no bucket has to fit in one task.
     """
     bucketed = undirected_edges(edges).withColumn("bucket", F.pmod("src", F.lit(buckets)).cast("int"))
-    largest = bucketed.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_local_edges:
-        return bucketed.groupBy("bucket").applyInPandas(
-            _bucket_union_find, "bucket int, node long, root long"
-        )
     comp = edge_components(bucketed, scope=["bucket"], state_dir=state_dir)
     return comp.where(F.col("id") != F.col("component")).select(
         "bucket", F.col("id").alias("node"), F.col("component").alias("root")

@@ -141,31 +141,15 @@ def link_graph(links: DataFrame, threshold: float = 0, unit_weight: int = UNIT_W
     return split_graph_rows(graph_rows(links, unit_weight), threshold)
 
 
-# Type codes fit in 10 bits, so a well-formed type dictionary has at most
-# this many rows.
-MAX_TYPE_CODES = 1024
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger table is left to
-    an ordinary shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def encode_id_types(vertices: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace each vertex type by its compact code (null when unknown)."""
-    codes = bounded_broadcast(dictionary.select("id_type", F.col("type_code").cast("int")), MAX_TYPE_CODES)
+    codes = dictionary.select("id_type", F.col("type_code").cast("int"))
     return vertices.join(codes, "id_type", "left").select("id", "id_value", "type_code")
 
 
 def decode_id_types(encoded: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Restore type names from codes: the inverse of :func:`encode_id_types`."""
-    names = bounded_broadcast(dictionary.select(F.col("type_code").cast("int"), "id_type"), MAX_TYPE_CODES)
+    names = dictionary.select(F.col("type_code").cast("int"), "id_type")
     return encoded.join(names, "type_code", "left").select("id", "id_type", "id_value")
 
 

@@ -34,9 +34,14 @@ STAMP_RUN_DATE = "20261231"
 CONTRACT_BUCKETS = 2
 
 
+def table_path(tables: str, name: str) -> str:
+    """Path of table ``name`` in a folder of Parquet tables."""
+    return f"{tables.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables."""
-    return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables, name))
 
 
 def links_of(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,15 +51,15 @@ def links_of(spark: SparkSession, tables: str) -> DataFrame:
 
 def resolution(
     spark: SparkSession,
-    links: DataFrame,
+    tables: str,
     threshold: float = 0,
     simplify: bool = False,
     max_hops: int | None = None,
     buckets: int = CONTRACT_BUCKETS,
 ) -> Resolution:
-    """Resolution of ``links`` in a work folder named by its input and parameters."""
-    state = keyed_work_dir(spark, "resolve", links, threshold, simplify, max_hops, buckets)
-    return resolve_graph(links, threshold, simplify, max_hops, state_dir=state, buckets=buckets)
+    """Resolution of a folder's links in a work folder named by their files and the parameters."""
+    state = keyed_work_dir(spark, "resolve", [table_path(tables, "id_links")], threshold, simplify, max_hops, buckets)
+    return resolve_graph(links_of(spark, tables), threshold, simplify, max_hops, state_dir=state, buckets=buckets)
 
 
 def _profiles(res: Resolution, run_date: str | None = None) -> DataFrame:
@@ -153,12 +158,12 @@ def _components(res: Resolution) -> DataFrame:
 
 def connected_components(spark: SparkSession, tables: str) -> DataFrame:
     """Every identifier's component, named by the smallest vertex id in it."""
-    return _components(resolution(spark, links_of(spark, tables))).select("id", "component")
+    return _components(resolution(spark, tables)).select("id", "component")
 
 
 def elect_representatives(spark: SparkSession, tables: str) -> DataFrame:
     """Each component's representative: lowest weight, then smallest value, then smallest type."""
-    res = resolution(spark, links_of(spark, tables))
+    res = resolution(spark, tables)
     comp = _components(res).select("one_id", "component").distinct()
     return res.representatives.join(comp, "one_id").select(
         "component", "rep_type", "rep_value", "rep_weight"
@@ -183,7 +188,7 @@ def simplify_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 def propagate_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Each identifier with the best label within 100 hops, as capped propagation leaves it."""
-    res = resolution(spark, links_of(spark, tables), max_hops=G.DEFAULT_MAX_HOPS)
+    res = resolution(spark, tables, max_hops=G.DEFAULT_MAX_HOPS)
     held = res.membership.join(res.representatives, "one_id")
     return held.select(
         "id",
@@ -200,7 +205,7 @@ def propagate_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 def assign_one_id(spark: SparkSession, tables: str) -> DataFrame:
     """The narrow mapping: every identifier with the one_id of its group."""
-    return resolution(spark, links_of(spark, tables)).mapping
+    return resolution(spark, tables).mapping
 
 
 def build_profiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -215,34 +220,34 @@ def stamp_generate_date(spark: SparkSession, tables: str) -> DataFrame:
 
 def resolve_identities(spark: SparkSession, tables: str) -> DataFrame:
     """Profiles of all links at threshold 0, stamped with today's date."""
-    return _profiles(resolution(spark, links_of(spark, tables)))
+    return _profiles(resolution(spark, tables))
 
 
 def resolve_identities_simplified(spark: SparkSession, tables: str) -> DataFrame:
     """The same profiles, computed over edges simplified into shallow stars first."""
-    return _profiles(resolution(spark, links_of(spark, tables), simplify=True))
+    return _profiles(resolution(spark, tables, simplify=True))
 
 
 def resolve_identities_threshold(spark: SparkSession, tables: str) -> DataFrame:
     """Profiles that trust only pairs seen at least twice (threshold 20)."""
-    return _profiles(resolution(spark, links_of(spark, tables), threshold=TRUSTED_THRESHOLD))
+    return _profiles(resolution(spark, tables, threshold=TRUSTED_THRESHOLD))
 
 
 def resolve_identities_capped(spark: SparkSession, tables: str) -> DataFrame:
     """Profiles as capped propagation gives them: labels spread at most 100 hops."""
-    return _profiles(resolution(spark, links_of(spark, tables), max_hops=G.DEFAULT_MAX_HOPS))
+    return _profiles(resolution(spark, tables, max_hops=G.DEFAULT_MAX_HOPS))
 
 
 def resolve_identities_capped_simplified(spark: SparkSession, tables: str) -> DataFrame:
     """Capped propagation (100 rounds) over simplified edges."""
-    res = resolution(spark, links_of(spark, tables), simplify=True, max_hops=G.DEFAULT_MAX_HOPS)
+    res = resolution(spark, tables, simplify=True, max_hops=G.DEFAULT_MAX_HOPS)
     return _profiles(res)
 
 
 def resolve_identities_deduplicated(spark: SparkSession, tables: str) -> DataFrame:
     """Profiles after collapsing exact re-deliveries, so re-sent files do not move representatives."""
     distinct = L.dedupe_link_rows(links_of(spark, tables)).drop("copies")
-    state = keyed_work_dir(spark, "resolve-dedup", links_of(spark, tables))
+    state = keyed_work_dir(spark, "resolve-dedup", [table_path(tables, "id_links")])
     return _profiles(resolve_graph(distinct, state_dir=state))
 
 
@@ -252,7 +257,7 @@ def resolve_combined_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     lines = read_table(spark, tables, "link_lines")
     accepted, _ = S.validate_link_lines(lines)
     combined = parsed.unionByName(accepted.select(*S.RAW_LINK_FIELDS))
-    state = keyed_work_dir(spark, "resolve-combined", combined)
+    state = keyed_work_dir(spark, "resolve-combined", [table_path(tables, n) for n in ("id_links", "link_lines")])
     return _profiles(resolve_graph(combined, state_dir=state))
 
 
@@ -312,7 +317,7 @@ def profile_merges_and_splits(spark: SparkSession, tables: str) -> DataFrame:
 
 def lookup_prior_identifiers(spark: SparkSession, tables: str) -> DataFrame:
     """Every identifier of the standing mapping with today's one_id and profile size."""
-    res = resolution(spark, links_of(spark, tables))
+    res = resolution(spark, tables)
     return M.lookup_identifiers(_prior(spark, tables), res.membership)
 
 
@@ -383,7 +388,7 @@ def link_quality_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _res(spark, tables) -> Resolution:
-    return resolution(spark, links_of(spark, tables))
+    return resolution(spark, tables)
 
 
 def profile_size_distribution(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DONE_MARKER = "_SUCCESS"
 
@@ -180,38 +181,25 @@ def code_digest() -> str:
     return _CODE_DIGEST
 
 
-# Inputs with more files than this are fingerprinted by file names only, to
-# spare the driver one metadata call per file.
-MAX_STATTED_FILES = 10_000
-
-
-def input_fingerprint(spark: SparkSession, df: DataFrame, *params) -> str:
-    """Stable digest of a DataFrame's input files (path, size, modification time) and parameters.
+def input_fingerprint(spark: SparkSession, paths: list[str], *params) -> str:
+    """Stable digest of the files under ``paths`` (path, size, modification time) and parameters.
 
     Jobs name their working folder after it: a restarted job over the same
     files finds its earlier rounds and resumes, while changed input or
-    parameters get a fresh folder.  Very large inputs are keyed by file names
-    only; rewriting a file in place under the same name then needs an
-    explicit ``state_dir`` per run.
+    parameters get a fresh folder.  The listing stays on the executors; only
+    its digest reaches the driver.
     """
     import hashlib
 
-    h = hashlib.md5(code_digest().encode())
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    files = sorted(df.inputFiles())
-    stat = len(files) <= MAX_STATTED_FILES
-    for f in files:
-        if stat:
-            hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f))
-            st = hpath.getFileSystem(conf).getFileStatus(hpath)
-            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
-        else:
-            h.update(f"{f}\n".encode())
-    h.update(repr(params).encode())
-    return h.hexdigest()
-
-
-def keyed_work_dir(spark: SparkSession, prefix: str, df: DataFrame, *params) -> str:
-    """Working folder under the shared checkpoint folder, named by input and parameters."""
-    return f"{shared_dir(spark)}/idweave/{prefix}-{input_fingerprint(spark, df, *params)}"
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+        .agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)")), F.bit_xor("h"))
+        .first()
+    )
+    return hashlib.md5(repr((code_digest(), sorted(paths), tuple(files), params)).encode()).hexdigest()
+
+
+def keyed_work_dir(spark: SparkSession, prefix: str, paths: list[str], *params) -> str:
+    """Working folder under the shared checkpoint folder, named by input files and parameters."""
+    return f"{shared_dir(spark)}/idweave/{prefix}-{input_fingerprint(spark, paths, *params)}"

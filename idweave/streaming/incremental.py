@@ -26,6 +26,7 @@ from idweave.functions import one_id_of
 from idweave.operators.graph import edge_components
 from idweave.operators.links import (
     aggregate_vertices,
+    assert_no_id_collisions,
     assign_vertex_ids,
     canonicalize_edges,
     explode_endpoints,
@@ -118,6 +119,8 @@ class IncrementalResolver:
             .groupBy("id", "id_type", "id_value")
             .agg(F.sum("weight").cast("long").alias("weight"), F.min("component").alias("component"))
         )
+        # Two identifiers with one vertex id would merge their groups.
+        assert_no_id_collisions(merged)
         comp_of = merged.select("id", "component")
         comp_pairs = (
             pairs.join(comp_of.withColumnRenamed("id", "src").withColumnRenamed("component", "a"), "src")

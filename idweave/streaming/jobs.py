@@ -9,6 +9,8 @@ nothing is counted twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from idweave.operators.links import (
 from idweave.operators.profiles import today_text
 from idweave.operators.reports import LATE_AFTER_DAYS
 from idweave.sources.links import check_link_lines
-from idweave.storage import keyed_work_dir
+from idweave.storage import shared_dir
 from idweave.streaming.incremental import IncrementalResolver
 from idweave.streaming.sinks import read_batches, read_latest, write_batch
 
@@ -55,8 +57,12 @@ def stream_table(spark: SparkSession, tables: str, name: str, files_per_trigger:
 
 
 def _work(spark: SparkSession, tables: str, name: str, job: str) -> str:
-    batch = spark.read.parquet(table_path(tables, name))
-    return keyed_work_dir(spark, f"stream-{job}", batch)
+    """Folder of a job's checkpoint and state, named by the job and its feed.
+
+    Files that arrive later do not change it, so the next run reads only them.
+    """
+    feed = hashlib.md5(table_path(tables, name).encode()).hexdigest()
+    return f"{shared_dir(spark)}/idweave/stream-{job}-{feed}"
 
 
 def drain(writer, checkpoint: str) -> None:
@@ -87,18 +93,13 @@ def stream_vertex_weights(spark: SparkSession, tables: str) -> DataFrame:
     return read_latest(spark, f"{work}/out", ["id_type", "id_value"], schema)
 
 
-def stream_dedupe_link_rows(spark: SparkSession, tables: str, watermark: str | None = None) -> DataFrame:
+def stream_dedupe_link_rows(spark: SparkSession, tables: str) -> DataFrame:
     """First copies of link rows, appended once each to a file table.
 
-    Without ``watermark`` the seen-row state is unbounded and the result is
-    exact for any arrival order.  Copies share ``ingested_at``, so a
-    watermark such as ``"3 days"`` bounds the state; rows arriving later than
-    that behind the newest arrival are then dropped.
+    The state holds every row seen, so the result is exact for any arrival order.
     """
-    work = _work(spark, tables, "id_links", "dedupe" + (f"-{watermark}" if watermark else ""))
+    work = _work(spark, tables, "id_links", "dedupe")
     links = stream_table(spark, tables, "id_links")
-    if watermark:
-        links = links.withWatermark("ingested_at", watermark)
     firsts = links.dropDuplicates(LINK_COLUMNS)
     drain(firsts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select(*LINK_COLUMNS)
@@ -213,7 +214,7 @@ def stream_quarantine_link_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _resolver(spark: SparkSession, tables: str, job: str, run_date: str, prior: DataFrame | None) -> IncrementalResolver:
-    work = _work(spark, tables, "id_links", f"{job}-{run_date}")
+    work = _work(spark, tables, "id_links", job)
     resolver = IncrementalResolver(spark, f"{work}/state", run_date, prior)
     links = stream_table(spark, tables, "id_links")
     drain(links.writeStream.foreachBatch(resolver), f"{work}/checkpoint")

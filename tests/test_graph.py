@@ -89,13 +89,6 @@ def test_contract_edges_follow_bucket_union_find(spark, small_tables, pairs):
     assert got == want
 
 
-def test_contraction_paths_agree(spark, small_tables):
-    edges = jobs.aggregate_edges(spark, small_tables).where("src <> dst")
-    local = {tuple(r) for r in G.contract_edges(edges, 3).collect()}
-    spread = {tuple(r) for r in G.contract_edges(edges, 3, max_local_edges=0).collect()}
-    assert local == spread and local
-
-
 def test_rebalanced_stars_keep_components(spark, small_tables):
     pairs = [(r.node, r.root) for r in jobs.contract_edges(spark, small_tables).collect()]
     out = [(r.src, r.dst) for r in jobs.rebalance_stars(spark, small_tables).collect()]

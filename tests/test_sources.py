@@ -93,3 +93,22 @@ def test_command_line_job(spark, scratch):
         brute.one_id(("id", "u1")): {"id": ["u1", "u2"], "phone": ["555"]},
         brute.one_id(("id", "u3")): {"Email": ["x@y"], "id": ["u3"]},
     }
+
+
+def test_wide_lines_and_inner_carriage_returns(spark, scratch):
+    import pathlib
+
+    wide = "id;1;id;2" + ";x" * 30_000
+    pathlib.Path(scratch, "part.txt").write_bytes((wide + "\nid;a\rb;id;4;;;20261201;g;s\r\n").encode())
+    rows = {tuple(r) for r in S.read_links(spark, scratch).collect()}
+    assert rows == {("id", "1", "id", "2", "x", "x", "x", "x", "x"), ("id", "a\rb", "id", "4", None, None, "20261201", "g", "s")}
+
+
+def test_rewritten_table_gives_new_profiles(spark, scratch):
+    from idweave.plans import jobs
+
+    path = f"{scratch}/id_links.parquet"
+    links_df(spark, ["id:1~id:2"]).write.parquet(path)
+    assert jobs.resolve_identities(spark, scratch).count() == 1
+    links_df(spark, ["id:1~id:2", "id:3~id:4"]).write.mode("overwrite").parquet(path)
+    assert jobs.resolve_identities(spark, scratch).count() == 2

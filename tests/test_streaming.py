@@ -100,3 +100,32 @@ def test_validated_lines_stream_equals_batch(spark, multi_file_tables, small_tab
 def test_resolve_stream_equals_batch(spark, multi_file_tables, small_tables):
     got = brute.as_profiles(streams.stream_resolve_identities(spark, multi_file_tables))
     assert got == brute.profiles(spark.read.parquet(f"{small_tables}/id_links.parquet").collect())
+
+
+def test_stream_reads_only_files_that_arrived_since(spark, small_tables):
+    import tempfile
+
+    from idweave.plans import jobs
+
+    out = tempfile.mkdtemp(prefix="idweave-feed-")
+    halves = spark.read.parquet(f"{small_tables}/id_links.parquet").randomSplit([0.6, 0.4], seed=5)
+    halves[0].coalesce(1).write.parquet(f"{out}/id_links.parquet")
+    first = {tuple(r) for r in streams.stream_vertex_weights(spark, out).collect()}
+    work = streams._work(spark, out, "id_links", "vertex-weights")
+    halves[1].coalesce(1).write.mode("append").parquet(f"{out}/id_links.parquet")
+    second = {tuple(r) for r in streams.stream_vertex_weights(spark, out).collect()}
+    assert streams._work(spark, out, "id_links", "vertex-weights") == work
+    assert second == {tuple(r) for r in jobs.aggregate_vertices(spark, out).collect()} != first
+
+
+def test_colliding_identifiers_stop_the_resolver(spark, scratch):
+    from tests.links_data import LINK_SCHEMA, link_rows
+
+    def link(kind, value):
+        row = link_rows(["x:y~id:1"])[0]
+        return spark.createDataFrame([(kind, value, *row[2:])], LINK_SCHEMA)
+
+    resolver = IncrementalResolver(spark, f"{scratch}/state", "20261231")
+    resolver(link("a::b", "c"), 0)
+    with pytest.raises(ValueError, match="vertex id"):
+        resolver(link("a", "b::c"), 1)
