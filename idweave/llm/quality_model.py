@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 19
-SAMPLE = 16_000
+SAMPLE = 10_000
 # A feature stays when the share of its documents at or above some grade lies
 # this many standard errors from the overall share, in at least so many documents.
 MIN_DEVIATION = 4.0
@@ -108,11 +108,12 @@ def fit_ordinal(texts: list[str], grades: np.ndarray) -> OrdinalModel:
     columns, values, sizes = [], [], []
     for text in texts:
         counts, n_words = text_features(text, stored)
-        columns.append(np.fromiter(counts.keys(), np.int64, len(counts)))
-        values.append(_strength(np.fromiter(counts.values(), np.float64, len(counts)), max(n_words, 1)))
+        columns.append(np.fromiter(counts.keys(), np.int32, len(counts)))
+        values.append(_strength(np.fromiter(counts.values(), np.float32, len(counts)), max(n_words, 1)).astype(np.float32))
         sizes.append(len(counts))
     column, value = np.concatenate(columns), np.concatenate(values)
-    row = np.repeat(np.arange(len(texts)), sizes)
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    del stored, columns, values
     documents = np.bincount(column, minlength=FEATURES)
     deviation = np.zeros(FEATURES)
     for j in range(1, top + 1):
