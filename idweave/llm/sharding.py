@@ -14,6 +14,8 @@ other shards are levelled around it.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +25,8 @@ from idweave.llm.tables import stored
 
 # Group hashes are summed in this many ranges, then across ranges.
 RANGE_BITS = 12
-# Capacities tried in one pass over the group ends.
-CANDIDATES = 48
+# A pass over the group ends tells this many ranges a shard apart.
+PIECES_PER_SHARD = 256
 # A shard's rows are numbered in this many parts.
 SLOT_PARTS = 1 << 12
 
@@ -71,63 +73,133 @@ def group_ends(sizes: DataFrame) -> DataFrame:
     return running.join(before, "range").select("key", "size", (F.col("run") + F.col("before")).alias("end"))
 
 
-def _last_ends(ends: DataFrame, limits: list[int], largest: int) -> list[int]:
-    """For each limit, the largest group end that does not pass it (one pass)."""
-    near = ends.where(F.col("end").between(min(limits) - largest, max(limits)))
-    row = near.agg(*[F.expr(f"max(if(end <= {x}, end, 0))") for x in limits]).first()
-    return [x or 0 for x in row]
+class GroupEnds:
+    """The running totals at which groups end, as far as the driver knows them.
 
+    All ends lie in ascending ranges, each known by its first and last end.  A
+    limit inside a range has bounds only; :meth:`refine` looks into all such
+    ranges in one pass over the table, so a search takes a few passes however
+    many groups there are.
+    """
 
-def _first_end(ends: DataFrame, limit: int, largest: int) -> int:
-    """The smallest group end at or after ``limit`` (0 when the limit is not positive)."""
-    if limit <= 0:
-        return 0
-    near = ends.where(F.col("end").between(limit, limit + largest))
-    return near.agg(F.min("end")).first()[0]
+    def __init__(self, ends: DataFrame, first: int, total: int, pieces: int):
+        self.ends, self.total, self.pieces = ends, total, pieces
+        self.lows, self.highs = [0, first], [0, total]
+        self.asked: list[tuple[int, int]] = []
+
+    def last(self, low: int, high: int) -> tuple[int, int]:
+        """Bounds of the last end at or before a limit between ``low`` and ``high``."""
+        self.asked.append((low, high))
+        i, j = bisect_right(self.lows, low) - 1, bisect_right(self.lows, high) - 1
+        return (self.highs[i] if low >= self.highs[i] else self.lows[i]), min(high, self.highs[j])
+
+    def first(self, low: int, high: int) -> tuple[int, int]:
+        """Bounds of the first end at or after a limit between ``low`` and ``high``."""
+        low, high = max(low, 0), max(high, 0)
+        self.asked.append((low, high))
+        i, j = bisect_left(self.highs, low), bisect_left(self.highs, high)
+        return max(low, self.lows[i]), (self.lows[j] if high <= self.lows[j] else self.highs[j])
+
+    def refine(self) -> None:
+        """Split the ranges that the questions since the last call fell into."""
+        touched: set[int] = set()
+        for low, high in self.asked:
+            touched.update(range(bisect_left(self.highs, low), bisect_right(self.lows, high)))
+        self.asked = []
+        runs: list[list[int]] = []
+        for i in sorted(i for i in touched if self.lows[i] < self.highs[i]):
+            if runs and runs[-1][1] == i - 1:
+                runs[-1][1] = i
+            else:
+                runs.append([i, i])
+        spans = [(self.lows[i], self.highs[j]) for i, j in runs]
+        width = -(-sum(b - a + 1 for a, b in spans) // self.pieces)
+        inside, piece = F.lit(False), F.lit(None).cast("long")
+        for a, b in spans:
+            within = F.col("end").between(a, b)
+            inside = inside | within
+            piece = F.when(within, F.lit(a) + F.floor((F.col("end") - a) / width) * width).otherwise(piece)
+        found = self.ends.where(inside).groupBy(piece.alias("piece")).agg(F.min("end"), F.max("end")).collect()
+        replaced = {i for first, last in runs for i in range(first, last + 1)}
+        ranges = [(a, b) for i, (a, b) in enumerate(zip(self.lows, self.highs)) if i not in replaced]
+        ranges = sorted(ranges + [(r[1], r[2]) for r in found])
+        self.lows, self.highs = [a for a, _ in ranges], [b for _, b in ranges]
+
+
+def _filled(ends: GroupEnds, capacity: int, shards: int) -> tuple[int, int]:
+    """Bounds of what shards of a capacity hold when they are filled greedily."""
+    low = high = 0
+    for _ in range(shards):
+        low, high = ends.last(low + capacity, high + capacity)
+    return low, high
 
 
-def _fits(ends: DataFrame, capacities: list[int], shards: int, total: int, largest: int) -> list[bool]:
-    """Whether each capacity holds everything when shards are filled greedily."""
-    filled = [0] * len(capacities)
-    for _ in range(shards):
-        filled = _last_ends(ends, [a + c for a, c in zip(filled, capacities)], largest)
-    return [a == total for a in filled]
+def _smallest(low: int, high: int, fits: Callable[[int], bool]) -> int:
+    """Binary search for the smallest number that fits; ``high`` does."""
+    while low < high:
+        middle = (low + high) // 2
+        if fits(middle):
+            high = middle
+        else:
+            low = middle + 1
+    return high
+
+
+def smallest_capacity(ends: GroupEnds, shards: int, largest: int) -> int:
+    """The smallest capacity at which greedy filling places all groups."""
+    share = -(-ends.total // shards)
+    low, high = max(share, largest), share + largest
+    while low < high:
+        low = _smallest(low, high, lambda c: _filled(ends, c, shards)[1] >= ends.total)
+        high = _smallest(low, high, lambda c: _filled(ends, c, shards)[0] >= ends.total)
+        ends.asked = []
+        if low < high:
+            # Limits that any capacity between the two bounds can meet.
+            a = b = 0
+            for _ in range(shards):
+                a, b = ends.last(a + low, b + high)
+            ends.refine()
+    return high
+
+
+def level_cuts(ends: GroupEnds, shards: int, capacity: int) -> list[int]:
+    """Cuts that respect the capacity, each as near an even share as it can be.
+
+    Any cut between the latest and the earliest feasible one respects the
+    capacity; the one nearest an even share keeps the last shard full too.
+    """
+    while True:
+        earliest = [(ends.total, ends.total)]
+        for _ in range(shards - 1):
+            a, b = earliest[-1]
+            earliest.append(ends.first(a - capacity, b - capacity))
+        cuts, low, high = [], 0, 0
+        for k in range(1, shards):
+            share = ends.total * k // shards
+            a, b = (min(start + capacity, max(share, e)) for start, e in zip((low, high), earliest[-k]))
+            a, b = ends.last(a, b)
+            low, high = max(low, a), max(high, b)
+            cuts.append((low, high))
+        if all(a == b for a, b in cuts):
+            return [a for a, _ in cuts]
+        ends.refine()
 
 
 def plan_shards(sizes: DataFrame, shards: int) -> ShardPlan:
     """Contiguous shards with the smallest possible largest size.
 
-    ``sizes`` holds ``key long, size long``.  Only totals and cut points
-    reach the driver.
+    ``sizes`` holds ``key long, size long``.  Only totals, a bounded number of
+    ranges and the cut points reach the driver.
     """
-    ends = stored(group_ends(sizes), "shard-ends")
-    total, largest = ends.agg(F.max("end"), F.max("size")).first()
+    table = stored(group_ends(sizes), "shard-ends")
+    first, total, largest = table.agg(F.min("end"), F.max("end"), F.max("size")).first()
     if not total:
         return ShardPlan((), 0)
-    low = max(-(-total // shards), largest)
-    high = -(-total // shards) + largest
-    while low < high:
-        step = max(1, -(-(high - low) // CANDIDATES))
-        tried = list(range(low, high, step))
-        fits = _fits(ends, tried, shards, total, largest)
-        if True in fits:
-            first = fits.index(True)
-            high = tried[first]
-            low = tried[first - 1] + 1 if first else low
-        else:
-            low = tried[-1] + 1
-    # Any cut between the latest and the earliest feasible one respects the
-    # capacity; the one nearest an even share keeps the last shard full too.
-    earliest = [total]
-    for _ in range(shards - 1):
-        earliest.append(_first_end(ends, earliest[-1] - high, largest))
-    cuts, start = [], 0
-    for k in range(1, shards):
-        aim = max(total * k // shards, earliest[-k])
-        start = max(start, _last_ends(ends, [min(start + high, aim)], largest)[0])
-        cuts.append(start)
-    keys = {r["end"]: r["key"] for r in ends.where(F.col("end").isin([c for c in cuts if c])).collect()}
-    return ShardPlan(tuple(keys.get(c, -(1 << 63)) for c in cuts), high)
+    ends = GroupEnds(table, first, total, PIECES_PER_SHARD * shards)
+    capacity = smallest_capacity(ends, shards, largest)
+    cuts = level_cuts(ends, shards, capacity)
+    keys = {r["end"]: r["key"] for r in table.where(F.col("end").isin([c for c in cuts if c])).collect()}
+    return ShardPlan(tuple(keys.get(c, -(1 << 63)) for c in cuts), capacity)
 
 
 def assign_shards(documents: DataFrame, shards: int, text: str = "text") -> DataFrame:
