@@ -9,6 +9,12 @@ one closest to their common original), and it is cut further by the next band,
 whose buckets are treated alike.  Candidates count only if their exact weighted
 Jaccard similarity reaches the threshold, and linked texts form classes.
 
+Edited copies whose original is absent have no such centre.  Large buckets whose
+texts are not all in one class yet are therefore compared further, in blocks
+dealt at random while that joins many classes, and then every text outside a
+bucket's largest class with all others.  The classes are those of all pairs that
+share a bucket; pairs that are in one class already are not looked at.
+
 With 25 bands of 5 registers a pair at similarity 0.8 shares no band with a
 probability of 5 in 100,000.
 
@@ -26,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.llm.bag_minhash import signatures, weighted_jaccard
+from idweave.llm.bag_minhash import count_elements, signatures, weighted_jaccard
 from idweave.llm.tables import stored
 from idweave.llm.words import hash_words, mix64, shingles, slices
 from idweave.operators.graph import edge_components
@@ -39,6 +45,11 @@ ROWS = 5
 SMALL_BUCKET = 8
 # Candidate texts are looked up through this many slots, a bounded broadcast.
 SLOTS = 1 << 20
+# Texts and bytes of text that are compared with each other at once.
+BLOCK = 256
+BLOCK_BYTES = 4 << 20
+# Blocks are dealt anew while a round links at least one in so many texts.
+WORTHWHILE = 10
 
 
 def text_id(text: Column) -> Column:
@@ -88,9 +99,8 @@ def _members(keys: DataFrame) -> DataFrame:
     return keys.join(sizes, "bucket")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct candidate pairs ``a < b`` of text ids (``id, bands`` with distinct ids)."""
-    members = stored(_members(texts.select("id", F.explode("bands").alias("bucket"))), "near-members")
+def candidate_pairs(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Distinct candidate pairs ``a < b`` of text ids (``id, bands`` with distinct ids, and their buckets)."""
     scores = members.groupBy("id").agg(F.sum("size").alias("score"))
     # A large bucket is cut by the band after its own.
     crowded = members.where(F.col("size") > SMALL_BUCKET).select("id").distinct()
@@ -107,18 +117,21 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def verified_links(documents: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``src, dst`` whose texts reach the similarity exactly."""
+def paired_texts(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``id, text`` of every text that occurs in a pair."""
     slot = F.pmod("id", F.lit(SLOTS))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     wanted = F.broadcast(ids.select(slot.alias("slot")).distinct())
-    texts = (
+    return (
         documents.select(text_id(F.col("text")).alias("id"), "text")
         .join(wanted, slot == F.col("slot"), "left_semi")
         .join(ids.distinct(), "id", "left_semi")
         .dropDuplicates(["id"])
     )
-    texts = stored(texts, "near-texts")
+
+
+def verified_links(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``src, dst`` whose texts reach the similarity exactly."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,6 +150,104 @@ def verified_links(documents: DataFrame, pairs: DataFrame, similarity: float) ->
     return both.select("a", "b", "left", "right").mapInArrow(run, "src long, dst long")
 
 
+def _shared_runs(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """How many runs each two texts share, as multisets, and how many each text has."""
+    n, parts = len(texts), []
+    for low, high in slices(texts):
+        runs, owner = shingles(hash_words(texts.slice(low, high - low)), WINDOW)
+        parts.append((runs, owner + low))
+    runs, owner = (np.concatenate(column) for column in zip(*parts))
+    sizes = np.bincount(owner, minlength=n)
+    # The second occurrence of a run in a text is an element of its own, and so on.
+    run, owner, count = count_elements(runs, owner)
+    occurrence = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    elements, owner = mix64(np.repeat(run, count) ^ mix64(occurrence.astype(np.uint64))), np.repeat(owner, count)
+    _, column, texts_with = np.unique(elements, return_inverse=True, return_counts=True)
+    common = texts_with > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((n, n), np.int64)
+    for low in range(0, int(common.sum()), 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        has = np.zeros((n, 4096), np.float32)
+        has[owner[a:b], column[a:b] - low] = 1
+        shared += (has @ has.T).astype(np.int64)
+    return shared, sizes
+
+
+def joining_links(block: pa.Table, similarity: float) -> pa.Table:
+    """Components ``src, dst`` that a block (``component, text``) joins: all its pairs are compared exactly."""
+    components = block.column("component").to_numpy()
+    labels = components.copy()
+    shared, sizes = _shared_runs(block.column("text"))
+    total = sizes[:, None] + sizes[None, :] - shared
+    a, b = np.nonzero(np.triu(shared / np.maximum(total, 1) >= similarity, 1))
+    links = []
+    while True:
+        apart = labels[a] != labels[b]
+        a, b = a[apart], b[apart]
+        if not len(a):
+            break
+        links.append((components[a[0]], components[b[0]]))
+        labels[labels == labels[b[0]]] = labels[a[0]]
+    src, dst = zip(*links) if links else ((), ())
+    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+
+def linked_components(crowds: DataFrame, texts: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """``id, component`` of the texts, after all pairs of the crowds (``bucket, id``) are settled."""
+
+    def blocks(n: str, size: str) -> Column:
+        return F.ceil(F.greatest(F.col(n) / BLOCK, F.col(size) / BLOCK_BYTES, F.lit(1))).cast("int")
+
+    def dealt(n: Column, salt: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(salt)), n).cast("int")
+
+    def compare(block: pa.Table) -> pa.Table:
+        return joining_links(block, similarity)
+
+    lengths = texts.select("id", F.octet_length("text").alias("bytes"))
+    components = texts.select("id").join(edge_components(links), "id", "left")
+    components = stored(components.select("id", F.coalesce("component", "id").alias("component")), "near-components")
+    turn, worthwhile = 0, True
+    while True:
+        placed = crowds.join(components, "id")
+        apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        placed = stored(placed.join(apart.where("low < high").select("bucket"), "bucket").join(lengths, "id"), "near-apart")
+        if placed.isEmpty():
+            return components
+        classes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+        crowd = classes.groupBy("bucket").agg(
+            F.sum("n").alias("n"), F.sum("bytes").alias("size"), F.max(F.struct("n", "bytes", "component")).alias("main")
+        )
+        crowd = crowd.withColumn("n_rest", F.col("n") - F.col("main.n")).withColumn("rest", F.col("size") - F.col("main.bytes"))
+        crowd = crowd.select(
+            "bucket", "n_rest", F.col("main.component").alias("main"), blocks("n", "size").alias("all_blocks"),
+            blocks("n_rest", "rest").alias("rest_blocks"),
+        ).withColumn("final", (F.col("rest_blocks") == 1) | F.lit(not worthwhile))
+        placed = stored(placed.drop("bytes").join(crowd, "bucket"), "near-crowds")
+        # At last, every block of the texts outside the largest class meets every block of the crowd.
+        column, row = dealt(F.col("all_blocks"), turn), dealt(F.col("rest_blocks"), turn)
+        as_column = F.transform(F.sequence(F.lit(0), F.col("rest_blocks") - 1), lambda r: F.struct(r.alias("row"), column.alias("column")))
+        as_row = F.transform(F.sequence(F.lit(0), F.col("all_blocks") - 1), lambda c: F.struct(row.alias("row"), c.alias("column")))
+        places = (
+            F.when(~F.col("final"), F.array(F.struct(F.lit(0).alias("row"), column.alias("column"))))
+            .when(F.col("component") == F.col("main"), as_column)
+            .otherwise(F.array_union(as_column, as_row))
+        )
+        met = placed.select("bucket", "id", "component", F.explode(places).alias("place")).join(texts, "id")
+        found = stored(met.groupBy("bucket", "place").applyInArrow(compare, "src long, dst long"), "near-joins")
+        n_found = found.distinct().count()
+        crowds = placed.where(~F.col("final")).select("bucket", "id")
+        waiting = placed.where(~F.col("final") & (F.col("component") != F.col("main"))).select("id").distinct().count()
+        worthwhile, turn = n_found * WORTHWHILE >= waiting, turn + 1
+        if n_found:
+            joined = edge_components(found).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+            components = components.join(joined, "component", "left")
+            components = stored(components.select("id", F.coalesce("joined", "component").alias("component")), "near-components")
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, id, class_id, class_size``: each document's text id and class.
 
@@ -147,9 +258,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.first("bands").alias("bands")
     )
     texts = stored(texts, "near-signatures")
-    pairs = stored(candidate_pairs(texts.select("id", "bands")), "near-pairs")
-    links = stored(verified_links(documents, pairs, similarity), "near-links")
-    linked = texts.select("id", "first_doc", "copies").join(edge_components(links), "id", "left")
+    members = stored(_members(texts.select("id", F.explode("bands").alias("bucket"))), "near-members")
+    pairs = stored(candidate_pairs(texts.select("id", "bands"), members), "near-pairs")
+    paired = stored(paired_texts(documents, pairs), "near-texts")
+    links = stored(verified_links(paired, pairs, similarity), "near-links")
+    crowds = members.where(F.col("size") > SMALL_BUCKET).select("bucket", "id")
+    components = linked_components(crowds, paired, links, similarity)
+    linked = texts.select("id", "first_doc", "copies").join(components, "id", "left")
     linked = linked.withColumn("component", F.coalesce("component", "id"))
     names = linked.groupBy("component").agg(F.min("first_doc").alias("class_id"), F.sum("copies").alias("class_size"))
     classes = linked.join(names, "component").select("id", "class_id", "class_size")
