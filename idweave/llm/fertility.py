@@ -30,6 +30,9 @@ MAX_REPEATED_PERCENT = 20
 SYMBOLS = b"#*$%&|<>"
 # Quartile distances between the middle of a band and its edges.
 BAND_WIDTHS = {"chars_per_token": 6.0, "byte_share": 6.0, "token_entropy": 2.0}
+# Least width of the byte band: one character outside the vocabulary takes up to
+# four byte tokens, and natural prose may hold a rare name or emoji at any length.
+MIN_BYTE_WIDTH = 0.04
 # Entropy is measured against an even spread over at most this many tokens.
 FULL_SPREAD = 400
 # Texts of this many tokens get bands twice as wide as very long ones.
@@ -134,7 +137,8 @@ def judge(measures: DataFrame) -> DataFrame:
 
     def edge(name: str, quartile: int):
         middle = F.col(f"_{name}")[1]
-        return middle + (F.col(f"_{name}")[quartile] - middle) * BAND_WIDTHS[name] * slack
+        width = (F.col(f"_{name}")[quartile] - middle) * BAND_WIDTHS[name]
+        return middle + (F.greatest(width, F.lit(MIN_BYTE_WIDTH)) if name == "byte_share" else width) * slack
 
     inside = (
         F.col("chars_per_token").between(edge("chars_per_token", 0), edge("chars_per_token", 2))
