@@ -13,8 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from idweave.storage import RoundStore, is_complete_table, new_work_dir, publish_table, remove_own
+from idweave.storage import RoundStore, is_complete_table, new_work_dir, publish_table
 
 # Safety limit on large-star/small-star rounds.  The algorithm needs
 # O(log^2 n) rounds; reaching this limit means something is wrong, and the
@@ -286,23 +287,6 @@ def rank_labels(vertices: DataFrame) -> DataFrame:
     )
 
 
-def _latest_round(
-    store: RoundStore, prefix: str, companions: Sequence[str] = (), upto: int | None = None
-) -> int | None:
-    from idweave.storage import list_children
-
-    done = []
-    for child in list_children(store.spark, store.path):
-        if child.startswith(prefix + "="):
-            n = int(child.split("=", 1)[1])
-            if upto is not None and n > upto:
-                continue
-            names = [f"{prefix}={n:05d}", *[f"{c}={n:05d}" for c in companions]]
-            if all(is_complete_table(store.spark, store.table(x)) for x in names):
-                done.append(n)
-    return max(done) if done else None
-
-
 def propagate_labels(
     vertices: DataFrame,
     edges: DataFrame,
@@ -312,53 +296,23 @@ def propagate_labels(
 ) -> DataFrame:
     """After ``max_hops`` rounds each vertex holds the smallest label within that many hops.
 
-    Labels are compared as order-preserving long ranks.  Each round reads
-    only durable tables: the vertices whose label improved in the previous
-    round send it across their edges, and the label table is written back
-    once, with a flag on the labels that improved.  The loop stops early once nothing improves; a
-    restarted job continues from its last complete round.  Returns the
-    vertex columns plus ``label_weight, label_value, label_type``.
+    Labels are compared as order-preserving long ranks.  A vertex is settled
+    once it holds the smallest label of its component: it can never improve
+    again.  So a round sends the labels that improved in the round before,
+    only along arcs into unsettled vertices, and writes only those vertices;
+    the arcs are stored anew each time the unsettled ones have halved.  The
+    loop stops once nothing improves; a restarted job continues from its last
+    complete round.  Returns the vertex columns plus
+    ``label_weight, label_value, label_type``.
     """
     spark = vertices.sparkSession
     store = _store(spark, state_dir, "labels")
     ranked = store.materialize("ranked", lambda: rank_labels(vertices))
-    sym = store.materialize("sym", lambda: both_directions(undirected_edges(edges), a="u", b="v"))
-    # Round n does not depend on the cap, so any stored round up to the cap
-    # is a valid restart point; only the final table is specific to it.
     final = store.table(f"labels-hops={max_hops:05d}")
     if not is_complete_table(spark, final):
-        start = _latest_round(store, "labels", upto=max_hops)
-        if start is None:
-            start = 0
-            initial = ranked.select("id", F.col("rank").alias("lab"), F.lit(True).alias("improved"))
-            labels = store.materialize("labels=00000", lambda: initial)
-        else:
-            labels = spark.read.parquet(store.table(f"labels={start:05d}"))
-        own_previous: str | None = None
-        for hop in range(start + 1, max_hops + 1):
-            changed = labels.where("improved")
-            if changed.isEmpty():
-                break
-            msgs = (
-                changed.join(sym, changed["id"] == sym["u"])
-                .groupBy(F.col("v").alias("id"))
-                .agg(F.min("lab").alias("msg"))
-            )
-            # One pass per round: the whole label table, flagged where it improved.
-            updated = labels.join(msgs, "id", "left").select(
-                "id",
-                F.least("lab", F.coalesce("msg", "lab")).alias("lab"),
-                F.coalesce(F.col("msg") < F.col("lab"), F.lit(False)).alias("improved"),
-            )
-            path = store.table(f"labels={hop:05d}")
-            mine = publish_table(updated, path)
-            labels = spark.read.schema(updated.schema).parquet(path)
-            # Release the previous round once the next is stored, if this run wrote it.
-            if own_previous:
-                remove_own(spark, own_previous)
-            own_previous = path if mine else None
-        store.materialize(f"labels-hops={max_hops:05d}", lambda: labels.select("id", "lab"))
-    final_labels = spark.read.parquet(final)
+        held = _held_labels(store, ranked.select("id", "rank"), edges, max_hops)
+        publish_table(held, final)
+    final_labels = spark.read.schema("id long, lab long").parquet(final)
     names = ranked.select(
         F.col("rank").alias("lab"),
         F.col("weight").alias("label_weight"),
@@ -368,6 +322,48 @@ def propagate_labels(
     return ranked.drop("rank").join(final_labels, "id").join(names, "lab").drop("lab")
 
 
+def _held_labels(store: RoundStore, ranked: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
+    """``id, lab``: the rank each vertex holds after ``max_hops`` rounds."""
+    members = ranked.join(connected_components(ranked, edges, state_dir=store.table("components")), "id")
+    best = members.groupBy("component").agg(F.min("rank").alias("best"))
+    start = store.materialize(
+        "start", lambda: members.join(best, "component").select("id", F.col("rank").alias("lab"), "best")
+    )
+    # Round n does not depend on the cap, so any stored round up to the cap
+    # is a valid restart point.
+    everywhere = store.materialize("arcs=00000", lambda: both_directions(undirected_edges(edges), a="u", b="v"))
+    done, state = store.latest(kind="labels", upto=max_hops) or (0, start.withColumn("improved", F.lit(True)))
+    arcs = store.latest(kind="arcs", upto=done)[1] if done else everywhere
+    unsettled = F.col("lab") != F.col("best")
+    stored_for = None
+    for hop in range(done + 1, max_hops + 1):
+        improved, left = state.agg(F.count_if("improved"), F.count_if(unsettled)).first()
+        if not improved or not left:
+            break
+        waiting = state.where(unsettled)
+        if stored_for is None:
+            stored_for = left
+        elif 2 * left <= stored_for:
+            arcs = store.save_round(hop - 1, arcs.join(waiting.select(F.col("id").alias("v")), "v", "left_semi"), "arcs")
+            stored_for = left
+        sent = (
+            state.where("improved")
+            .select(F.col("id").alias("u"), "lab")
+            .join(arcs, "u")
+            .groupBy(F.col("v").alias("id"))
+            .agg(F.min("lab").alias("sent"))
+        )
+        received = waiting.join(sent, "id", "left").select(
+            "id",
+            F.least("lab", F.coalesce("sent", "lab")).alias("lab"),
+            "best",
+            F.coalesce(F.col("sent") < F.col("lab"), F.lit(False)).alias("improved"),
+        )
+        state = store.save_round(hop, received, "labels")
+    short = state.where(unsettled).select("id", F.col("lab").alias("held"))
+    return start.join(short, "id", "left").select("id", F.coalesce("held", "best").alias("lab"))
+
+
 def hop_distances(
     vertices: DataFrame, edges: DataFrame, sources: DataFrame, *, state_dir: str | None = None
 ) -> DataFrame:
@@ -376,19 +372,30 @@ def hop_distances(
     ``sources`` has ``id, root``.  Returns ``id, root, distance`` for every
     vertex reached.  In an undirected graph the neighbours of the vertices at
     distance ``n`` lie at ``n - 1``, ``n`` or ``n + 1``, so each round only
-    excludes the two previous frontiers instead of everything reached; each
-    frontier is a durable table.
+    excludes the two previous frontiers instead of everything reached.  Arcs
+    into reached vertices are dropped each time the unreached ones have
+    halved; each frontier is a durable table.
     """
     spark = vertices.sparkSession
     store = _store(spark, state_dir, "distances")
-    sym = store.materialize("sym", lambda: both_directions(undirected_edges(edges), a="u", b="v"))
+    arcs = store.materialize("arcs=00000", lambda: both_directions(undirected_edges(edges), a="u", b="v"))
     first = sources.select("id", "root")
     previous = store.materialize("frontier=00000", lambda: first.where(F.lit(False)))
     frontier = store.materialize("frontier=00001", lambda: first)
-    hop = 1
-    while not frontier.isEmpty():
+    hop, ahead = 1, vertices.count()
+    stored_for = ahead
+    while True:
+        size = frontier.count()
+        if not size:
+            break
+        ahead -= size
+        if ahead < stored_for and 2 * ahead <= stored_for:
+            # Arcs into vertices already reached lead nowhere new.
+            seen = _frontiers(store, first, hop).select(F.col("id").alias("v"))
+            arcs = store.save_round(hop, arcs.join(seen, "v", "left_anti"), "arcs")
+            stored_for = ahead
         nxt = (
-            frontier.join(sym, frontier["id"] == sym["u"])
+            frontier.join(arcs, frontier["id"] == arcs["u"])
             .select(F.col("v").alias("id"), "root")
             .join(frontier.select("id"), "id", "left_anti")
             .join(previous.select("id"), "id", "left_anti")
@@ -397,7 +404,11 @@ def hop_distances(
         hop += 1
         previous, frontier = frontier, store.materialize(f"frontier={hop:05d}", lambda d=nxt: d)
     # Folder ``frontier=N`` holds the vertices at distance N - 1.
-    reached = spark.read.option("basePath", store.path).parquet(f"{store.path}/frontier=*").withColumn(
-        "distance", F.col("frontier") - 1
-    )
-    return reached.select("id", "root", F.col("distance").cast("long"))
+    return _frontiers(store, first, hop).select("id", "root", (F.col("frontier") - 1).cast("long").alias("distance"))
+
+
+def _frontiers(store: RoundStore, first: DataFrame, last: int) -> DataFrame:
+    """All frontiers up to number ``last``, shaped like the ``first`` one, with their number."""
+    paths = [store.table(f"frontier={n:05d}") for n in range(1, last + 1)]
+    schema = StructType([*first.schema.fields, StructField("frontier", IntegerType())])
+    return store.spark.read.schema(schema).option("basePath", store.path).parquet(*paths)

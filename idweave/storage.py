@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 DONE_MARKER = "_SUCCESS"
 
+# Tables still being written; Spark's readers pass over names that start so.
+DRAFTS = "_drafts"
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -43,6 +46,19 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
+def complete_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Ascending numbers ``N`` of the complete tables ``<prefix>=N`` under ``path``.
+
+    Any other entry, such as a draft left by a stopped run, is passed over.
+    """
+    found = []
+    for child in list_children(spark, path):
+        name, _, number = child.partition("=")
+        if name == prefix and number.isascii() and number.isdigit() and is_complete_table(spark, f"{path}/{child}"):
+            found.append(int(number))
+    return sorted(found)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)
@@ -53,8 +69,9 @@ def remove_own(spark: SparkSession, path: str) -> None:
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` as a Parquet table at ``path`` unless a complete one is there.
 
-    The table is written to a unique sibling folder and renamed into place,
-    so ``path`` only ever holds a whole table.  If another run published it
+    The table is written under ``_drafts`` beside it and renamed into place,
+    so ``path`` only ever holds a whole table.  A stopped run leaves at most
+    a draft there, which no reader looks at.  If another run published it
     first, that table is kept and this run's copy is removed.  Returns True
     when this call published the table.
     """
@@ -62,7 +79,8 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     path = path.rstrip("/")
     if is_complete_table(spark, path):
         return False
-    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+    parent, _, name = path.rpartition("/")
+    tmp = f"{parent}/{DRAFTS}/{name.replace('=', '-')}-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -118,7 +136,8 @@ class RoundStore:
 
     Each completed round is a Parquet table ``round=NNNNN``, published whole
     (see :func:`publish_table`).  A restarted job calls :meth:`latest` to
-    continue from the last complete round.
+    continue from the last complete round.  A job with several tables a round
+    gives each a ``kind`` of its own.
     Rounds written by this process are released once a later round exists;
     rounds left by an earlier run are never deleted.
     """
@@ -126,31 +145,30 @@ class RoundStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._written: list[str] = []
+        self._written: dict[str, str] = {}
 
     def table(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _round_path(self, n: int) -> str:
-        return self.table(f"round={n:05d}")
+    def _round_path(self, n: int, kind: str) -> str:
+        return self.table(f"{kind}={n:05d}")
 
-    def latest(self, schema=None) -> tuple[int, DataFrame] | None:
-        done = []
-        for child in list_children(self.spark, self.path):
-            if child.startswith("round=") and is_complete_table(self.spark, self.table(child)):
-                done.append(int(child.split("=", 1)[1]))
+    def latest(self, schema=None, kind: str = "round", upto: int | None = None) -> tuple[int, DataFrame] | None:
+        """Number and table of the last complete round, or of the last one up to ``upto``."""
+        done = [n for n in complete_numbers(self.spark, self.path, kind) if upto is None or n <= upto]
         if not done:
             return None
-        n = max(done)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return n, reader.parquet(self._round_path(n))
+        return done[-1], reader.parquet(self._round_path(done[-1], kind))
 
-    def save_round(self, n: int, df: DataFrame) -> DataFrame:
-        path = self._round_path(n)
+    def save_round(self, n: int, df: DataFrame, kind: str = "round") -> DataFrame:
+        path = self._round_path(n, kind)
         mine = publish_table(df, path)
-        for old in self._written:
+        old = self._written.pop(kind, None)
+        if old:
             remove_own(self.spark, old)
-        self._written = [path] if mine else []
+        if mine:
+            self._written[kind] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
     def materialize(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ from idweave.operators.links import (
 )
 from idweave.operators.mapping import latest_entries
 from idweave.operators.profiles import build_profiles, elect_representatives
-from idweave.storage import is_complete_table, list_children, publish_table
+from idweave.storage import complete_numbers, publish_table
 
 MEMBERS_SCHEMA = "id long, id_type string, id_value string, weight long, component long"
 PROFILES_SCHEMA = "component long, one_id string, id_map map<string,array<string>>"
@@ -61,11 +61,7 @@ class IncrementalResolver:
         return f"{self.path}/{name}/v={version:010d}"
 
     def _versions(self, name: str) -> list[int]:
-        out = []
-        for child in list_children(self.spark, f"{self.path}/{name}"):
-            if child.startswith("v=") and is_complete_table(self.spark, f"{self.path}/{name}/{child}"):
-                out.append(int(child[2:]))
-        return sorted(out)
+        return complete_numbers(self.spark, f"{self.path}/{name}", "v")
 
     def complete_versions(self) -> set[int]:
         names = ["members", "profiles"] + (["mapping"] if self.prior_mapping is not None else [])

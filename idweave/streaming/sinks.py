@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idweave.storage import list_children, publish_table
+from idweave.storage import complete_numbers, publish_table
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -28,14 +28,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All written micro-batches with their ``batch`` number."""
-    if not [c for c in list_children(spark, path) if c.startswith("batch=")]:
+    path = path.rstrip("/")
+    batches = complete_numbers(spark, path, "batch")
+    if not batches:
         if schema is None:
             raise ValueError(f"no batches under {path}")
         return spark.createDataFrame([], schema + ", batch long")
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema + ", batch long")
-    return reader.parquet(f"{path.rstrip('/')}/batch=*")
+    return reader.parquet(*[batch_path(path, n) for n in batches])
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
