@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.functions import label, one_id_of
+from idweave.functions import is_calendar_day, label, one_id_of
 
 
 def elect_representatives(members: DataFrame) -> DataFrame:
@@ -53,6 +53,37 @@ def build_profiles(mapping: DataFrame) -> DataFrame:
     )
 
 
+def last_link_dates(keyed_links: DataFrame) -> DataFrame:
+    """``id, last_link_date``: the last real day on which each vertex was seen, if any.
+
+    ``keyed_links`` has ``left_id, right_id, link_date``; text that names no
+    day from year 1 on counts as no date.
+    """
+    # Text order is date order for real days; year 0 is no calendar year.
+    day = F.when(is_calendar_day("link_date") & (F.col("link_date") >= "0001"), F.col("link_date"))
+    seen = keyed_links.select(F.explode(F.array("left_id", "right_id")).alias("id"), day.alias("day"))
+    return seen.where(F.col("id").isNotNull() & F.col("day").isNotNull()).groupBy("id").agg(
+        F.max("day").alias("last_link_date")
+    )
+
+
+def primary_identifiers(membership: DataFrame, last_seen: DataFrame) -> DataFrame:
+    """The identifier to use of each type in each profile, and how many others there are.
+
+    That is the one seen last; without a date it comes after all dated ones.
+    Ties go to the higher weight, then to the smaller value.  One grouped
+    minimum over an ordered struct, so a giant profile ships one row per task.
+    """
+    recency = F.coalesce(F.col("last_link_date").cast("int"), F.lit(0))
+    order = F.struct((-recency).alias("recency"), (-F.col("weight")).alias("weight"), "id_value", "last_link_date")
+    best = (
+        membership.join(last_seen, "id", "left")
+        .groupBy("one_id", "id_type")
+        .agg(F.min(order).alias("best"), (F.count(F.lit(1)) - 1).alias("alternatives"))
+    )
+    return best.select("one_id", "id_type", "best.id_value", "best.last_link_date", "alternatives")
+
+
 def today_text() -> str:
     """The local date today as ``yyyyMMdd``."""
     import datetime

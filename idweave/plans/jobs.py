@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.functions.sketches import approx_distinct_by, approx_quantiles, heavy_endpoints
+from idweave.operators import bridges as B
 from idweave.operators import graph as G
 from idweave.operators import links as L
 from idweave.operators import mapping as M
 from idweave.operators import profiles as P
 from idweave.operators import reports as R
-from idweave.plans.resolve import Resolution, resolve_graph
+from idweave.plans.refresh import combine_deliveries, refresh_identities
+from idweave.plans.resolve import UNKNOWN_VERTEX, Resolution, resolve_graph, resolve_links
+from idweave.plans.resolve import resolve_cleaned_identifiers as resolve_cleaned
 from idweave.sources import links as S
 from idweave.storage import keyed_work_dir, new_work_dir
 
@@ -30,6 +33,9 @@ UPSERT_RUN_DATE = "20261231"
 PUBLISH_RUN_DATE = "20261130"
 STAMP_RUN_DATE = "20261231"
 
+# Identifier type that names an account.
+ACCOUNT_TYPE = "id"
+
 # Buckets of the contraction and simplification jobs.
 CONTRACT_BUCKETS = 2
 
@@ -59,7 +65,7 @@ def resolution(
 ) -> Resolution:
     """Resolution of a folder's links in a work folder named by their files and the parameters."""
     state = keyed_work_dir(spark, "resolve", [table_path(tables, "id_links")], threshold, simplify, max_hops, buckets)
-    return resolve_graph(links_of(spark, tables), threshold, simplify, max_hops, state_dir=state, buckets=buckets)
+    return resolve_links(links_of(spark, tables), threshold, simplify, max_hops, state_dir=state, buckets=buckets)
 
 
 def _profiles(res: Resolution, run_date: str | None = None) -> DataFrame:
@@ -248,17 +254,69 @@ def resolve_identities_deduplicated(spark: SparkSession, tables: str) -> DataFra
     """Profiles after collapsing exact re-deliveries, so re-sent files do not move representatives."""
     distinct = L.dedupe_link_rows(links_of(spark, tables)).drop("copies")
     state = keyed_work_dir(spark, "resolve-dedup", [table_path(tables, "id_links")])
-    return _profiles(resolve_graph(distinct, state_dir=state))
+    return _profiles(resolve_links(distinct, state_dir=state))
 
 
 def resolve_combined_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     """Profiles over the parsed links plus the newer raw lines that pass validation."""
-    parsed = links_of(spark, tables).select(*S.RAW_LINK_FIELDS)
-    lines = read_table(spark, tables, "link_lines")
-    accepted, _ = S.validate_link_lines(lines)
-    combined = parsed.unionByName(accepted.select(*S.RAW_LINK_FIELDS))
+    accepted, _ = S.validate_link_lines(read_table(spark, tables, "link_lines"))
+    combined = combine_deliveries(links_of(spark, tables), accepted)
+    state = keyed_work_dir(spark, "resolve-combined", [table_path(tables, n) for n in ("id_links", "link_lines")])
+    return _profiles(resolve_links(combined, state_dir=state))
+
+
+def resolve_cleaned_identifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles of cleaned identifiers; placeholders go to a table of their own."""
+    state = keyed_work_dir(spark, "resolve-cleaned", [table_path(tables, "id_links")])
+    out = new_work_dir(spark, "placeholders")
+    return resolve_cleaned(links_of(spark, tables), out, run_date=STAMP_RUN_DATE, state_dir=state)
+
+
+def _accounts_and_phones(links: DataFrame) -> DataFrame:
+    vertices = L.aggregate_vertices(L.explode_endpoints(L.assign_vertex_ids(L.normalize_links(links))))
+    return vertices.where(F.col("id_type").isin("id", "phone"))
+
+
+def _account_phone_pairs(links: DataFrame) -> DataFrame:
+    kinds = F.array_sort(F.array("left_type", "right_type"))
+    pairs = links.where(kinds == F.array(F.lit("id"), F.lit("phone")))
+    return L.canonicalize_edges(L.assign_vertex_ids(L.normalize_links(pairs))).select("src", "dst").distinct()
+
+
+def resolve_households(spark: SparkSession, tables: str) -> DataFrame:
+    """Accounts grouped by the phone numbers they share, whatever else links them."""
+    vertices, edges = G.graph_from(
+        links_of(spark, tables), _account_phone_pairs, _accounts_and_phones, default=UNKNOWN_VERTEX
+    )
+    state = keyed_work_dir(spark, "households", [table_path(tables, "id_links")])
+    return resolve_graph(vertices, edges, run_date=STAMP_RUN_DATE, state_dir=state)
+
+
+def fusing_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Single links that alone hold different accounts together in one profile."""
+    res = resolution(spark, tables)
+    state = keyed_work_dir(spark, "fusing-links", [table_path(tables, "id_links")])
+    return B.fusing_links(res.membership, res.edges, ACCOUNT_TYPE, state_dir=state)
+
+
+def profile_primary_identifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """For every profile and type, the most recently seen identifier and the number of others."""
+    res = resolution(spark, tables)
+    return P.primary_identifiers(res.membership, P.last_link_dates(res.keyed_links))
+
+
+def daily_identity_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """The standing mapping after a daily run over parsed links and newly delivered lines."""
     state = keyed_work_dir(spark, "resolve-combined", [table_path(tables, n) for n in ("id_links", "link_lines")])
-    return _profiles(resolve_graph(combined, state_dir=state))
+    published = refresh_identities(
+        links_of(spark, tables),
+        read_table(spark, tables, "link_lines"),
+        _prior(spark, tables),
+        new_work_dir(spark, "identities"),
+        UPSERT_RUN_DATE,
+        state_dir=state,
+    )
+    return published.read("mapping")
 
 
 # Sources and sinks ---------------------------------------------------------

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions import one_id_of
+from idweave.operators.cleaning import MAX_NEIGHBOURS, clean_endpoints, find_placeholders, without_vertices
 from idweave.operators.graph import (
+    build_graph,
     connected_components,
     propagate_labels,
     simplify_edges,
@@ -39,6 +41,11 @@ from idweave.storage import RoundStore, new_work_dir
 DEFAULT_SIMPLIFY_BUCKETS = 2
 
 
+# Attributes of an edge's end that no vertex row describes.  The spelling is
+# part of the hashed identifier, so it must not change.
+UNKNOWN_VERTEX = {"id_type": "unkownIdType", "id_value": "unkownIdValue", "weight": 2147483647}
+
+
 @dataclass
 class Resolution:
     """Intermediate tables of one resolution run."""
@@ -55,7 +62,80 @@ class Resolution:
         return self.membership.select("one_id", "id_type", "id_value")
 
 
+def group_vertices(
+    vertices: DataFrame, edges: DataFrame, store: RoundStore, *, canonical: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """``(membership, representatives)``: the vertices with their group's ``one_id``, and who gave it.
+
+    Both are stored tables.  Pass ``canonical=True`` when ``edges`` is a
+    stored table of distinct ``src < dst`` pairs.
+    """
+    comp = connected_components(vertices, edges, state_dir=store.table("cc"), canonical=canonical)
+    members = vertices.join(comp, "id")
+    reps = store.materialize(
+        "representatives",
+        lambda: elect_representatives(members).withColumn("one_id", one_id_of("rep_type", "rep_value")),
+    )
+    membership = store.materialize(
+        "membership",
+        lambda: members.join(reps.select("component", "one_id"), "component").drop("component"),
+    )
+    return membership, reps.drop("component")
+
+
 def resolve_graph(
+    vertices: DataFrame,
+    edges: DataFrame,
+    default: dict = UNKNOWN_VERTEX,
+    run_date: str | None = None,
+    *,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Profiles of a ready-made graph: ``one_id, id_map, generate_date``.
+
+    ``vertices`` has ``id long, id_type, id_value, weight`` and ``edges`` has
+    ``src long, dst long``; other columns are passed over.  An end of an edge
+    without a vertex row takes the ``default`` attributes and then takes part
+    like any vertex.  Groups whose representatives are the same identifier
+    share their ``one_id`` and form one profile.
+    """
+    spark = vertices.sparkSession
+    store = RoundStore(spark, state_dir or new_work_dir(spark, "resolve-graph"))
+    described = vertices.select("id", "id_type", "id_value", F.col("weight").cast("long").alias("weight"))
+    complete = store.materialize("vertices", lambda: build_graph(described, edges, default))
+    membership, _ = group_vertices(complete, edges, store)
+    return stamp_generate_date(build_profiles(membership), run_date)
+
+
+def resolve_cleaned_identifiers(
+    links: DataFrame,
+    placeholders_path: str,
+    max_neighbours: int = MAX_NEIGHBOURS,
+    run_date: str | None = None,
+    *,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Profiles of links whose identifiers are cleaned first, without placeholders.
+
+    Spelling variants of an identifier become one (see
+    :func:`~idweave.operators.cleaning.clean_endpoints`).  Identifiers with
+    more than ``max_neighbours`` distinct neighbours are written to
+    ``placeholders_path`` with their counts and appear in no profile; the
+    others stay, alone if they lose every edge.
+    """
+    spark = links.sparkSession
+    store = RoundStore(spark, state_dir or new_work_dir(spark, "resolve-cleaned"))
+    rows = store.materialize("graph", lambda: graph_rows(clean_endpoints(links)), partition_by=["kind"])
+    vertices, edges = split_graph_rows(rows)
+    assert_no_id_collisions(vertices)
+    placeholders = store.materialize("placeholders", lambda: find_placeholders(vertices, edges, max_neighbours))
+    placeholders.write.mode("overwrite").parquet(placeholders_path)
+    kept, kept_edges = without_vertices(vertices, edges, placeholders)
+    membership, _ = group_vertices(kept, kept_edges, store)
+    return stamp_generate_date(build_profiles(membership), run_date)
+
+
+def resolve_links(
     links: DataFrame,
     threshold: float = 0,
     simplify: bool = False,
@@ -89,21 +169,7 @@ def resolve_graph(
         work_edges = edges
 
     if max_hops is None:
-        comp = connected_components(
-            vertices, work_edges, state_dir=store.table("cc"), canonical=not simplify
-        )
-        members = vertices.join(comp, "id")
-        reps = store.materialize(
-            "representatives",
-            lambda: elect_representatives(members).withColumn(
-                "one_id", one_id_of("rep_type", "rep_value")
-            ),
-        )
-        membership = store.materialize(
-            "membership",
-            lambda: members.join(reps.select("component", "one_id"), "component").drop("component"),
-        )
-        reps = reps.drop("component")
+        membership, reps = group_vertices(vertices, work_edges, store, canonical=not simplify)
     else:
         held = propagate_labels(vertices, work_edges, max_hops, state_dir=store.table("labels"))
         labelled = held.withColumn("one_id", one_id_of("label_type", "label_value"))
@@ -147,7 +213,7 @@ def resolve_identities(
     Fails if two distinct identifiers share a vertex id, or if components do
     not converge within the safety round limit.
     """
-    res = resolve_graph(
+    res = resolve_links(
         links,
         threshold,
         simplify,

@@ -62,3 +62,35 @@ def test_bridges_match_removal(spark, seed):
 def test_no_edges_no_bridges(spark):
     members = spark.createDataFrame([(1, 1, 1)], "id long, component long, marks long")
     assert bridges(members, spark.createDataFrame([(1, 1)], "src long, dst long")).count() == 0
+
+
+def test_fusing_links_match_removal(spark, small_tables):
+    from idweave.plans import jobs
+    from tests import brute
+
+    weight, adj = brute.graph(spark.read.parquet(f"{small_tables}/id_links.parquet").collect())
+    edges = {frozenset((a, b)) for a in adj for b in adj[a]}
+    want = set()
+    for group in brute.components(weight, adj):
+        accounts = {v for v in group if v[0] == "id"}
+        inside = [tuple(e) for e in edges if next(iter(e)) in set(group)]
+        key = brute.one_id(min(group, key=brute.label_key(weight)))
+        # Only a tree edge of some search can be a bridge; trying those suffices.
+        parent, stack = {group[0]: None}, [group[0]]
+        while stack:
+            v = stack.pop()
+            for w in adj[v]:
+                if w not in parent:
+                    parent[w] = v
+                    stack.append(w)
+        for v, p in parent.items():
+            if p is None or len(accounts) < 2:
+                continue
+            a, b = sorted((v, p), key=lambda x: (x[0].encode(), x[1].encode()))
+            side = reach([e for e in inside if set(e) != {a, b}], a)
+            here = len(accounts & side)
+            if b not in side and here and here < len(accounts):
+                want.add((*a, *b, key, here, len(accounts) - here))
+    found = jobs.fusing_links(spark, small_tables).collect()
+    assert {(r.type_a, r.value_a, r.type_b, r.value_b, r.one_id, r.accounts_a, r.accounts_b) for r in found} == want
+    assert all(r.weight >= 10 for r in found)
