@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.llm import fertility, latent_search, license_scan, mixing, near_duplicates, page_text, quality_model, secret_scan, sharding, token_files
+from idweave.llm import fertility, latent_search, license_scan, mixing, near_duplicates, page_text, quality_model, secret_scan, sharding, token_files, warc
 from idweave.llm.tables import stored
 from idweave.storage import new_work_dir
 
@@ -154,3 +154,9 @@ def extract_page_text(spark: SparkSession, tables: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """License notices in all documents, with matched share and place."""
     return license_scan.scan_licenses(_table(spark, tables, "documents"))
+
+
+def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload's length and digest, and its record."""
+    archives = warc.write_archives(_table(spark, tables, "pages"), new_work_dir(spark, "archives"))
+    return warc.read_records(archives).withColumnRenamed("record_id", "page_id")
