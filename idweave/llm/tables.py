@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from idweave.storage import new_work_dir, remove_own
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back."""
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back.
+
+    ``zstd`` suits tables that hold whole texts; it takes less room for more time.
+    """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table._stored_path = path
     return table

@@ -162,7 +162,8 @@ def write_archives(
     date = date or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     system, root = _open(folder)
     system.create_dir(root, recursive=True)
-    table = stored(with_digests(chunk_rows(pages, record_id, address, payload, chunk_bytes)), "record-chunks")
+    chunks = chunk_rows(pages, record_id, address, payload, chunk_bytes)
+    table = stored(with_digests(chunks), "record-chunks", compression="zstd")
     heads = record_heads(table, min_revisit_bytes).withColumn("chunk", F.lit(-1).cast("long"))
     rows = heads.unionByName(table.select("row", "chunk", "data"), allowMissingColumns=True)
 
