@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.llm import fertility, latent_search, license_scan, mixing, near_duplicates, page_text, quality_model, secret_scan, sharding, token_files, warc
+from idweave.llm import collocations, fertility, latent_search, license_scan, mixing, near_duplicates, page_text, quality_model, secret_scan, sharding, token_files, warc
 from idweave.llm.tables import stored
 from idweave.storage import new_work_dir
 
@@ -160,3 +160,8 @@ def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every page written to web archives and read back: its payload's length and digest, and its record."""
     archives = warc.write_archives(_table(spark, tables, "pages"), new_work_dir(spark, "archives"))
     return warc.read_records(archives).withColumnRenamed("record_id", "page_id")
+
+
+def mine_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 best phrases of two to four words in every language, with their counts and scores."""
+    return collocations.mine_collocations(_table(spark, tables, "documents"))

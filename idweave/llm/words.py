@@ -89,6 +89,15 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         low = high
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the given spans of bytes; equal bytes get equal hashes."""
+    n = len(data)
+    up, down = _powers(n)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
+    return mix64((sums[ends] - sums[starts]) * down[starts])
+
+
 def hash_words(texts: pa.Array, plain: bool = False) -> Words:
     """Hash every word of the given texts; equal words get equal hashes.
 
@@ -103,11 +112,7 @@ def hash_words(texts: pa.Array, plain: bool = False) -> Words:
     edge[offsets] = True
     starts = np.flatnonzero(solid & (edge[:-1] | np.concatenate([[True], ~solid[:-1]])[:n]))
     ends = np.flatnonzero(solid & (edge[1:] | np.concatenate([~solid[1:], [True]])[:n])) + 1
-    up, down = _powers(n)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
-    hashes = mix64((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
+    return Words(hash_spans(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
