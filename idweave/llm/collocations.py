@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from idweave.llm.tables import stored
+from idweave.llm.tables import release, stored
 from idweave.llm.words import SLICE_BYTES, hash_spans, mix64, slices, text_bytes
 
 MIN_COUNT = 30
@@ -43,6 +43,7 @@ SCORE_SCALE = 2_000_000
 COVERED_PERCENT = 80
 TOP = 2000
 NO_LANGUAGE = "und"
+RANKED_PARTS = 64
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, 0x09]] = True
@@ -259,7 +260,7 @@ def frequent_phrases(
     """
     shards = stored(word_shards(documents, shard_words=shard_words), "word-shards", compression="zstd")
     entries = shards.where(F.col("word").isNotNull())
-    totals = entries.groupBy("lang").agg(F.sum("n").alias("total"))
+    totals = stored(entries.groupBy("lang").agg(F.sum("n").alias("total")), "language-totals")
     counted = entries.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     vocabulary = stored(counted.withColumn("id", F.monotonically_increasing_id()), "vocabulary")
 
@@ -267,22 +268,30 @@ def frequent_phrases(
     sequences = shards.where(F.col("words").isNotNull()).select("shard", "words")
     indexed = sequences.groupBy("shard").cogroup(known.groupBy("at"))
     indexes = stored(indexed.applyInArrow(_index_shard, INDEXES), "phrase-indexes", compression="zstd")
+    release(shards)
 
+    # A pair has at most one row a shard, so its window stays small.
+    everywhere = F.sum("n").over(Window.partitionBy("first", "second"))
     in_shards = indexes.where(F.col("first").isNotNull()).select("shard", "first", "second", "start", "n")
-    pairs = in_shards.groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    pairs = stored(pairs, "frequent-pairs")
-    kept = in_shards.join(pairs.select("first", "second"), ["first", "second"]).select(F.col("shard").alias("at"), "start", "n")
+    kept = in_shards.withColumn("total", everywhere).where(F.col("total") >= min_count)
+    kept = stored(kept.withColumnRenamed("shard", "at"), "frequent-pairs", compression="zstd")
+    pairs = kept.groupBy("first", "second").agg(F.max("total").alias("n"))
     heads = indexes.where(F.col("bwt").isNotNull()).select("shard", "bwt", "ids")
-    extended = heads.groupBy("shard").cogroup(kept.groupBy("at")).applyInArrow(_longer_phrases, PHRASES)
+    grown = heads.groupBy("shard").cogroup(kept.select("at", "start", "n").groupBy("at"))
     words = [f"w{i + 1}" for i in range(LONGEST)]
-    longer = extended.groupBy(*words).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    longer = (
+        grown.applyInArrow(_longer_phrases, PHRASES).groupBy(*words).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    )
 
     phrases = (
         vocabulary.select(F.array("id").alias("ids"), "n")
         .unionByName(pairs.select(F.array("first", "second").alias("ids"), "n"))
         .unionByName(longer.select(F.array_compact(F.array(*words)).alias("ids"), "n"))
     )
-    return stored(phrases, "phrases"), vocabulary, totals
+    phrases = stored(phrases, "phrases")
+    release(indexes)
+    release(kept)
+    return phrases, vocabulary, totals
 
 
 def _exact(count: Column | str) -> Column:
@@ -336,6 +345,10 @@ def mine_collocations(
         .agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
         .withColumn("phrase", F.array_join("words.word", " "))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = spelled.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    # The best of each part first, so no task ranks all phrases of a large language.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    best = spelled.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for parts in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*parts).orderBy(*order)).cast("long")
+        best = best.withColumn("rank", rank).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
