@@ -77,14 +77,17 @@ class GroupEnds:
     """The running totals at which groups end, as far as the driver knows them.
 
     All ends lie in ascending ranges, each known by its first and last end.  A
-    limit inside a range has bounds only; :meth:`refine` looks into all such
-    ranges in one pass over the table, so a search takes a few passes however
-    many groups there are.
+    range holds the ends in one cell of a grid whose widths are powers of two,
+    so cells are nested.  A limit inside a range has bounds only; :meth:`refine`
+    cuts all such ranges into smaller cells in one pass over the table.  Every
+    pass at least halves the widest of them, and usually all of them manyfold,
+    so a search takes a few passes whatever the sizes of the groups.
     """
 
     def __init__(self, ends: DataFrame, first: int, total: int, pieces: int):
         self.ends, self.total, self.pieces = ends, total, pieces
         self.lows, self.highs = [0, first], [0, total]
+        self.widths = [1, 1 << total.bit_length()]
         self.asked: list[tuple[int, int]] = []
 
     def last(self, low: int, high: int) -> tuple[int, int]:
@@ -106,24 +109,27 @@ class GroupEnds:
         for low, high in self.asked:
             touched.update(range(bisect_left(self.highs, low), bisect_right(self.lows, high)))
         self.asked = []
+        open_ranges = sorted(i for i in touched if self.lows[i] < self.highs[i])
+        widest = max(self.widths[i] for i in open_ranges)
+        even = sum(self.widths[i] for i in open_ranges) // self.pieces
+        width = 1 << (max(min(even, widest // 2), 1).bit_length() - 1)
+        split = [i for i in open_ranges if self.widths[i] > width]
+        # No end lies between neighbouring ranges, so a run of them is one condition.
         runs: list[list[int]] = []
-        for i in sorted(i for i in touched if self.lows[i] < self.highs[i]):
+        for i in split:
             if runs and runs[-1][1] == i - 1:
                 runs[-1][1] = i
             else:
                 runs.append([i, i])
-        spans = [(self.lows[i], self.highs[j]) for i, j in runs]
-        width = -(-sum(b - a + 1 for a, b in spans) // self.pieces)
-        inside, piece = F.lit(False), F.lit(None).cast("long")
-        for a, b in spans:
-            within = F.col("end").between(a, b)
-            inside = inside | within
-            piece = F.when(within, F.lit(a) + F.floor((F.col("end") - a) / width) * width).otherwise(piece)
-        found = self.ends.where(inside).groupBy(piece.alias("piece")).agg(F.min("end"), F.max("end")).collect()
-        replaced = {i for first, last in runs for i in range(first, last + 1)}
-        ranges = [(a, b) for i, (a, b) in enumerate(zip(self.lows, self.highs)) if i not in replaced]
-        ranges = sorted(ranges + [(r[1], r[2]) for r in found])
-        self.lows, self.highs = [a for a, _ in ranges], [b for _, b in ranges]
+        inside = F.lit(False)
+        for i, j in runs:
+            inside = inside | F.col("end").between(self.lows[i], self.highs[j])
+        cell = F.shiftright("end", width.bit_length() - 1)
+        found = self.ends.where(inside).groupBy(cell.alias("cell")).agg(F.min("end"), F.max("end")).collect()
+        gone = set(split)
+        ranges = [r for i, r in enumerate(zip(self.lows, self.highs, self.widths)) if i not in gone]
+        ranges = sorted(ranges + [(r[1], r[2], width) for r in found])
+        self.lows, self.highs, self.widths = (list(column) for column in zip(*ranges))
 
 
 def _filled(ends: GroupEnds, capacity: int, shards: int) -> tuple[int, int]:
