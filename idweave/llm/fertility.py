@@ -4,8 +4,9 @@ Natural prose of a language spends a typical number of characters per token,
 rarely falls back to single bytes, and spreads over many tokens.  Shouting,
 symbol noise, lists and loops leave one of these bands.  The bands are taken
 from the corpus itself: per language, the middle of each measure over all
-documents that pass the base rules, and a multiple of its quartile distance
-on either side (wider for short texts, whose measures vary more).
+different texts that pass the base rules, and a multiple of its quartile
+distance on either side (wider for short texts, whose measures vary more).
+Copies of a text count once, so they cannot narrow a band.
 
 Defined cases: a null or empty text has no words and fails the base rules; a
 null language is a language of its own; an empty table gives an empty result.
@@ -30,9 +31,10 @@ MAX_REPEATED_PERCENT = 20
 SYMBOLS = b"#*$%&|<>"
 # Quartile distances between the middle of a band and its edges.
 BAND_WIDTHS = {"chars_per_token": 6.0, "byte_share": 6.0, "token_entropy": 2.0}
-# Least width of the byte band: one character outside the vocabulary takes up to
-# four byte tokens, and natural prose may hold a rare name or emoji at any length.
-MIN_BYTE_WIDTH = 0.04
+# Least distances, however alike a language's texts are.  For the byte band: one
+# character outside the vocabulary takes up to four byte tokens, and natural
+# prose may hold a rare name or emoji at any length.
+MIN_WIDTHS = {"chars_per_token": 0.1, "byte_share": 0.04, "token_entropy": 0.02}
 # Entropy is measured against an even spread over at most this many tokens.
 FULL_SPREAD = 400
 # Texts of this many tokens get bands twice as wide as very long ones.
@@ -130,6 +132,8 @@ def judge(measures: DataFrame) -> DataFrame:
     measures = measures.withColumn("base_failed", base_failed)
     bands = (
         measures.where(~F.col("base_failed"))
+        .drop("doc_id")
+        .distinct()
         .groupBy(F.col("lang").alias("_lang"))
         .agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"_{c}") for c in BAND_WIDTHS])
     )
@@ -137,8 +141,9 @@ def judge(measures: DataFrame) -> DataFrame:
 
     def edge(name: str, quartile: int):
         middle = F.col(f"_{name}")[1]
-        width = (F.col(f"_{name}")[quartile] - middle) * BAND_WIDTHS[name]
-        return middle + (F.greatest(width, F.lit(MIN_BYTE_WIDTH)) if name == "byte_share" else width) * slack
+        side = 1 if quartile == 2 else -1
+        width = F.greatest(F.abs(F.col(f"_{name}")[quartile] - middle) * BAND_WIDTHS[name], F.lit(MIN_WIDTHS[name]))
+        return middle + side * width * slack
 
     inside = (
         F.col("chars_per_token").between(edge("chars_per_token", 0), edge("chars_per_token", 2))

@@ -108,8 +108,10 @@ def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality model, fitted on the rated ones, grades as good."""
     model = quality_model.train(documents, _grades(_table(spark, tables, "labels")))
-    graded = quality_model.score(documents, model)
-    return graded.where(F.col("top_probability") >= MIN_TOP_PROBABILITY).select(*documents.columns)
+    # Longer than every name there is, so no column of a document is replaced.
+    grade, top = (max(documents.columns, key=len) + end for end in ("_grade", "_top"))
+    graded = quality_model.score(documents, model, grade, top)
+    return graded.where(F.col(top) >= MIN_TOP_PROBABILITY).select(*documents.columns)
 
 
 def repeat_mixed_documents(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:

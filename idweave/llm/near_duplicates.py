@@ -275,9 +275,7 @@ def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     """The documents without near duplicates: of each class the one with the smallest id stays."""
     classes = near_duplicate_classes(documents, similarity)
     kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("id").alias("_id"))
-    return (
-        documents.withColumn("_id", text_id(F.col("text")))
-        .join(kept.withColumnRenamed("_id", "_kept"), (F.col("_id") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("class_id")), "left_semi")
-        .dropDuplicates(["_id"])
-        .select(*documents.columns)
-    )
+    kept = kept.select(F.struct("_id", F.col("class_id").alias("doc_id")).alias("_kept"))
+    chosen = documents.withColumn("_kept", F.struct(text_id(F.col("text")).alias("_id"), "doc_id"))
+    # Struct fields compare as equal when both are null.
+    return chosen.join(kept, "_kept", "left_semi").dropDuplicates(["_kept"]).select(*documents.columns)

@@ -44,12 +44,14 @@ MAX_STORED_WORDS = 500_000
 def word_features(word: str) -> tuple[int, ...]:
     """Hashed features of one word: itself, its beginnings, and its shape."""
     shape = []
-    for char in word[:40]:
+    for char in word:
         kind = "X" if char.isupper() else "x" if char.isalpha() else "9" if char.isdigit() else char
         if not shape or shape[-1] != kind:
+            if len(shape) == 8:
+                break
             shape.append(kind)
     plain = word.lower().strip(".,!?;:")
-    names = ("w" + plain, "4" + plain[:4], "5" + plain[:5], "s" + "".join(shape[:8]))
+    names = ("w" + plain, "4" + plain[:4], "5" + plain[:5], "s" + "".join(shape))
     return tuple(zlib.crc32(name.encode()) % FEATURES for name in names)
 
 
@@ -188,10 +190,12 @@ def train(documents: DataFrame, ratings: DataFrame, sample: int = SAMPLE) -> Ord
     )
 
 
-def score(documents: DataFrame, model: OrdinalModel) -> DataFrame:
-    """``documents`` with ``expected_grade`` and ``top_probability`` (columns of these names are replaced)."""
-    documents = documents.drop("expected_grade", "top_probability")
-    fields = documents.withColumn("expected_grade", F.lit(0.0)).withColumn("top_probability", F.lit(0.0))
+def score(
+    documents: DataFrame, model: OrdinalModel, grade_column: str = "expected_grade", top_column: str = "top_probability"
+) -> DataFrame:
+    """``documents`` with their expected grade and top probability (columns of these names are replaced)."""
+    documents = documents.drop(grade_column, top_column)
+    fields = documents.withColumn(grade_column, F.lit(0.0)).withColumn(top_column, F.lit(0.0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight_of = dict(zip(model.features.tolist(), model.weights.tolist()))
@@ -221,7 +225,7 @@ def score(documents: DataFrame, model: OrdinalModel) -> DataFrame:
                     scores[i] = (_strength(n, len(words)) * weights).sum()
             grade, top = model.grade(scores)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(grade), pa.array(top)], names=[*batch.schema.names, "expected_grade", "top_probability"]
+                [*batch.columns, pa.array(grade), pa.array(top)], names=[*batch.schema.names, grade_column, top_column]
             )
 
     return documents.mapInArrow(run, fields.schema)

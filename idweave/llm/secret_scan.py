@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 
 from idweave.llm.automaton import Automaton, compile_patterns
 
+# Runs of at least this many bytes are remembered for later ones to join.
+LONG_RUN = 16
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -75,8 +78,25 @@ def _possible(rule: Rule) -> str:
     return re.split(r"\[(?!pousr|abprs|rs)", rule.pattern)[0]
 
 
+@dataclass(frozen=True)
+class Run:
+    """The states after each byte from ``start`` on, and where rules last accepted."""
+
+    start: int
+    states: list[int]
+    longest: dict[int, int]
+
+    def state_at(self, at: int) -> int | None:
+        place = at - self.start - 1
+        return self.states[place] if place < len(self.states) else None
+
+
 class Scanner:
-    """Finds the matches of all rules in a text."""
+    """Finds the matches of all rules in a text.
+
+    A run from one start that meets a long earlier run in the same state ends
+    there, so texts that keep beginning a match cost no more than others.
+    """
 
     def __init__(self, first_pass: Automaton, exact: Automaton, rules: tuple[Rule, ...]):
         # Rows refer to each other, so a step is one list access.
@@ -105,20 +125,32 @@ class Scanner:
         free = [0] * len(self.rules)
         first = table[0]
         found = []
+        runs: list[Run] = []
         for start, byte in enumerate(data):
             state = first[byte]
             if state == dead:
                 continue
             longest: dict[int, int] = {}
             at = start
+            states: list[int] = []
+            if runs:
+                runs = [r for r in runs if r.start + len(r.states) > start]
             while state != dead:
                 at += 1
                 for rule in accepts[state]:
                     longest[rule] = at
+                met = next((r for r in runs if r.state_at(at) == state), None)
+                if met:
+                    # From here on everything goes as it did in the earlier run.
+                    longest.update({rule: end for rule, end in met.longest.items() if end > at})
+                    break
+                states.append(state)
                 # A run whose only rule already has a match here is not followed again.
                 if at == len(data) or (self._settled(state) and free[next(iter(accepts[state]))] > at):
                     break
                 state = table[state][data[at]]
+            if len(states) >= LONG_RUN:
+                runs.append(Run(start, states, longest))
             for rule, end in longest.items():
                 if start >= free[rule]:
                     free[rule] = end

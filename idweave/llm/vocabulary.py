@@ -72,8 +72,9 @@ class ByteLevelEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # A special token's string inside a text is ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # The string of a special token inside a text gives that token's id.
+        self.special = re.compile("|".join(added) or r"(?!)")
         self.model = self.tokenizer.model
         self.letters = _byte_characters()
         self.tokens = _Ids(self._encode_token)
@@ -105,6 +106,9 @@ class ByteLevelEncoder:
         if len(self.words) + len(self.pieces) > MAX_STORED_PIECES:
             for stored in (self.words, self.pieces, self.tokens):
                 stored.clear()
+        if self.special.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}H", *ids)
         if self._is_plain(text):
             words = text.replace("\n", " \n").split(" ")
             words[0] = "\n" + words[0]
