@@ -46,17 +46,23 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
-def complete_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Ascending numbers ``N`` of the complete tables ``<prefix>=N`` under ``path``.
+def _numbered(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """The entries ``<prefix>=N`` under ``path`` by their number.
 
     Any other entry, such as a draft left by a stopped run, is passed over.
     """
-    found = []
-    for child in list_children(spark, path):
-        name, _, number = child.partition("=")
-        if name == prefix and number.isascii() and number.isdigit() and is_complete_table(spark, f"{path}/{child}"):
-            found.append(int(number))
-    return sorted(found)
+    names = [(child, *child.partition("=")) for child in list_children(spark, path)]
+    return {int(n): f"{path}/{child}" for child, name, _, n in names if name == prefix and n.isascii() and n.isdigit()}
+
+
+def numbers_of(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Ascending numbers ``N`` of the entries ``<prefix>=N`` under ``path``."""
+    return sorted(_numbered(spark, path, prefix))
+
+
+def complete_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Ascending numbers ``N`` of the complete tables ``<prefix>=N`` under ``path``."""
+    return sorted(n for n, table in _numbered(spark, path, prefix).items() if is_complete_table(spark, table))
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -129,3 +129,30 @@ def test_colliding_identifiers_stop_the_resolver(spark, scratch):
     resolver(link("a::b", "c"), 0)
     with pytest.raises(ValueError, match="vertex id"):
         resolver(link("a", "b::c"), 1)
+
+
+def test_small_batches_rewrite_only_the_parts_they_touch(spark, scratch):
+    from tests.links_data import links_df
+
+    many = [f"id:u{i}~phone:{i}" for i in range(400)]
+    prior = spark.createDataFrame(
+        [("old", "phone", "7", "20261130"), ("old", "phone", "none", "20261130")],
+        "one_id string, id_type string, id_value string, generate_date string",
+    )
+    resolver = IncrementalResolver(spark, scratch, "20261231", prior)
+    batches = [many, ["id:u3~phone:4"], ["id:new~mail:x"]]
+    before = {}
+    for number, specs in enumerate(batches):
+        resolver(links_df(spark, specs), number)
+        versions = resolver.versions()
+        if number:
+            # At most two components before, one after, and four identifiers.
+            for name, most in (("members", 3), ("profiles", 3), ("mapping", 4)):
+                changed = {p for p in versions[name] | before[name] if versions[name].get(p) != before[name].get(p)}
+                assert 0 < len(changed) <= most
+        before = versions
+        want = brute.profiles([tuple(r) for r in links_df(spark, sum(batches[: number + 1], [])).collect()])
+        assert brute.as_profiles(resolver.profiles()) == want
+    found = {(r.id_type, r.id_value): r.one_id for r in resolver.mapping().collect()}
+    assert found.pop(("phone", "none")) == "old"
+    assert found == {(t, v): key for key, ids in want.items() for t, vs in ids.items() for v in vs}
