@@ -2,7 +2,7 @@
 
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 * Heavy endpoints use a mergeable Misra-Gries summary: every partition
-  keeps at most ``k`` counters (vectorized per Arrow batch with pandas), the
+  keeps at most ``k`` counters (grouped by Arrow in large blocks), the
   partition summaries are summed with a grouped aggregation and cut back to
   ``k`` counters.  Each estimate undercounts by at most ``T / (k + 1)``
   where ``T`` is the number of endpoints (Agarwal et al., "Mergeable
@@ -16,7 +16,8 @@ from collections.abc import Iterator
 
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
 
+# Endpoints that a task gathers before it adds them to its counters.
+BLOCK_BYTES = 32 << 20
+
 _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("id_type", T.StringType()),
@@ -47,34 +51,39 @@ def approx_distinct_by(df: DataFrame, key: str, what, name: str, rsd: float = DI
     return df.groupBy(key).agg(F.approx_count_distinct(what, rsd).cast("double").alias(name))
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
+def _reduce(counters: pa.Table, k: int) -> pa.Table:
     """Keep at most ``k`` counters: subtract the (k+1)-th largest, drop non-positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
+    if len(counters) <= k:
+        return counters
+    counts = counters["count"].to_numpy()
+    left = counts - np.partition(counts, len(counts) - k - 1)[len(counts) - k - 1]
+    return counters.set_column(2, "count", pa.array(left)).filter(pa.array(left > 0))
 
 
 def _partition_summary(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = None
-        total = 0
-        for b in batches:
-            total += len(b)
-            if b.empty:
-                continue
-            batch = b.groupby(["id_type", "id_value"], sort=False, dropna=False).size()
-            merged = batch if counters is None else counters.add(batch, fill_value=0)
-            counters = _reduce(merged.astype("int64"), k)
-        if counters is not None and len(counters):
-            out = counters.rename("count").reset_index()
-            out["total"] = 0
-        else:
-            out = pd.DataFrame({"id_type": [], "id_value": [], "count": [], "total": []})
+    keys = ["id_type", "id_value"]
+
+    def merged(blocks: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(blocks).group_by(keys).aggregate([("count", "sum")])
+        return _reduce(sums.select([*keys, "count_sum"]).rename_columns([*keys, "count"]), k)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks: list[pa.Table] = []
+        total = size = 0
+        for batch in batches:
+            total += batch.num_rows
+            size += batch.nbytes
+            ones = pa.array(np.ones(batch.num_rows, np.int64))
+            blocks.append(pa.table([*(batch.column(key) for key in keys), ones], names=[*keys, "count"]))
+            if size >= BLOCK_BYTES:
+                blocks, size = [merged(blocks)], 0
+        if blocks:
+            counters = merged(blocks)
+            none = pa.array(np.zeros(len(counters), np.int64))
+            yield from counters.append_column("total", none).combine_chunks().to_batches()
         # The partition's endpoint total travels on a row of its own.
-        marker = pd.DataFrame({"id_type": [None], "id_value": [None], "count": [0], "total": [total]})
-        yield pd.concat([out, marker], ignore_index=True).astype({"count": "int64", "total": "int64"})
+        text = pa.array([None], pa.string())
+        yield pa.record_batch([text, text, pa.array([0]), pa.array([total])], names=[*keys, "count", "total"])
 
     return summarize
 
@@ -90,7 +99,7 @@ def heavy_endpoints(endpoints: DataFrame, share: float = 0.001, error: float = 0
     import math
 
     k = math.ceil(1 / error)
-    parts = endpoints.select("id_type", "id_value").mapInPandas(_partition_summary(k), _SUMMARY_SCHEMA)
+    parts = endpoints.select("id_type", "id_value").mapInArrow(_partition_summary(k), _SUMMARY_SCHEMA)
     parts = parts.persist()
     total = parts.agg(F.sum("total")).first()[0] or 0
     merged = (
