@@ -32,6 +32,11 @@ from idweave.streaming.sinks import read_batches, read_latest, write_batch
 # Arrival windows of the hourly feeds.
 HOUR = "1 hour"
 
+# Input of one micro-batch: files are taken until they reach this size.  Each
+# batch has a fixed cost, so a backlog of many small files must not take one
+# batch a file.
+BATCH_BYTES = 1 << 30
+
 # Size of the per-hour top list.
 TOP_PER_HOUR = 10
 
@@ -44,7 +49,7 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
-def stream_table(spark: SparkSession, tables: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A file stream over one table (a Parquet file or a folder of them)."""
     path = table_path(tables, name)
     schema = spark.read.parquet(path).schema
@@ -53,7 +58,7 @@ def stream_table(spark: SparkSession, tables: str, name: str, files_per_trigger:
     if not fs.getFileStatus(fs_path).isDirectory():
         # The file source needs a folder or a pattern: match the one file.
         path = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
 
 def _work(spark: SparkSession, tables: str, name: str, job: str) -> str:
@@ -147,10 +152,15 @@ def stream_new_identifiers_daily(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_top_endpoints_hourly(spark: SparkSession, tables: str) -> DataFrame:
-    """The ten most frequent identifiers of every arrival hour."""
+    """The ten most frequent identifiers of every arrival hour.
+
+    Nearly every identifier of an hour is a key of its own, so each
+    micro-batch stores its own counts and reading sums them: no executor holds
+    the counts of all hours in memory.
+    """
     from pyspark.sql import Window
 
-    work = _work(spark, tables, "id_links", "top-endpoints")
+    work = _work(spark, tables, "id_links", "endpoint-counts")
     links = stream_table(spark, tables, "id_links")
     ends = links.select(
         F.inline(
@@ -159,16 +169,18 @@ def stream_top_endpoints_hourly(spark: SparkSession, tables: str) -> DataFrame:
                 F.struct(F.col("right_type").alias("id_type"), F.col("right_value").alias("id_value")),
             )
         ),
-        "ingested_at",
+        F.window("ingested_at", HOUR)["start"].alias("window_start"),
     ).where(F.col("id_type").isNotNull() & F.col("id_value").isNotNull())
-    counts = ends.groupBy(F.window("ingested_at", HOUR).alias("w"), "id_type", "id_value").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-    _log_sink(counts.select(F.col("w.start").alias("window_start"), "id_type", "id_value", "occurrences"), work)
+    keys = ["window_start", "id_type", "id_value"]
+
+    def count(batch: DataFrame, bid: int) -> None:
+        write_batch(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")), f"{work}/out", bid)
+
+    drain(ends.writeStream.foreachBatch(count), f"{work}/checkpoint")
     schema = "window_start timestamp, id_type string, id_value string, occurrences long"
-    latest = read_latest(spark, f"{work}/out", ["window_start", "id_type", "id_value"], schema)
+    counts = read_batches(spark, f"{work}/out", schema).groupBy(*keys).agg(F.sum("occurrences").alias("occurrences"))
     order = Window.partitionBy("window_start").orderBy(F.desc("occurrences"), "id_type", "id_value")
-    ranked = latest.withColumn("rank", F.row_number().over(order).cast("int"))
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= TOP_PER_HOUR).select(
         "window_start", "rank", "id_type", "id_value", "occurrences"
     )

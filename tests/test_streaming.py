@@ -10,6 +10,12 @@ from idweave.streaming.incremental import IncrementalResolver
 from tests import brute
 
 
+@pytest.fixture(autouse=True)
+def one_file_a_batch(monkeypatch):
+    """Every file is a micro-batch of its own, so that streams see several."""
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+
+
 @pytest.fixture(scope="module")
 def feed(spark, small_tables):
     return spark.read.parquet(f"{small_tables}/id_links.parquet")
@@ -156,3 +162,24 @@ def test_small_batches_rewrite_only_the_parts_they_touch(spark, scratch):
     found = {(r.id_type, r.id_value): r.one_id for r in resolver.mapping().collect()}
     assert found.pop(("phone", "none")) == "old"
     assert found == {(t, v): key for key, ids in want.items() for t, vs in ids.items() for v in vs}
+
+
+def test_small_files_share_a_micro_batch(spark, multi_file_tables, monkeypatch, scratch):
+    from idweave.storage import list_children
+
+    monkeypatch.undo()
+    monkeypatch.setattr(streams, "shared_dir", lambda spark: scratch)
+    streams.stream_vertex_weights(spark, multi_file_tables)
+    work = streams._work(spark, multi_file_tables, "id_links", "vertex-weights")
+    assert [n for n in list_children(spark, f"{work}/checkpoint/commits") if n.isdigit()] == ["0"]
+
+
+def test_top_endpoints_stream_sums_all_batches(spark, multi_file_tables, small_tables):
+    want = _exact(small_tables, """
+        WITH ends AS (SELECT date_trunc('hour', ingested_at) h, left_type t, left_value v FROM id_links UNION ALL
+                      SELECT date_trunc('hour', ingested_at), right_type, right_value FROM id_links)
+        SELECT h, row_number() OVER (PARTITION BY h ORDER BY count(*) DESC, t, v) AS place, t, v, count(*)
+        FROM ends WHERE t IS NOT NULL AND v IS NOT NULL GROUP BY h, t, v QUALIFY place <= 10""")
+    want = {(h.replace(tzinfo=None), *rest) for h, *rest in want}
+    for _ in range(2):  # the second run finds nothing new
+        assert {tuple(r) for r in streams.stream_top_endpoints_hourly(spark, multi_file_tables).collect()} == want
