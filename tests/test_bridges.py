@@ -94,3 +94,12 @@ def test_fusing_links_match_removal(spark, small_tables):
     found = jobs.fusing_links(spark, small_tables).collect()
     assert {(r.type_a, r.value_a, r.type_b, r.value_b, r.one_id, r.accounts_a, r.accounts_b) for r in found} == want
     assert all(r.weight >= 10 for r in found)
+
+
+def test_a_hub_takes_in_its_leaves_at_once(spark, scratch):
+    from idweave.storage import numbers_of
+
+    edges = spark.range(1, 301).selectExpr("0L AS src", "id AS dst")
+    members = spark.range(0, 301).selectExpr("id", "0L AS component", "1L AS marks")
+    assert {(r.src, r.marks_src, r.marks_dst) for r in bridges(members, edges, state_dir=scratch).collect()} == {(0, 300, 1)}
+    assert numbers_of(spark, scratch, "merges") == [0]
