@@ -209,3 +209,15 @@ def test_propagation_resumes_after_a_stop(spark, small_tables, scratch):
     assert rows(G.propagate_labels(vertices, edges, 3, state_dir=state)) == rows(G.propagate_labels(vertices, edges, 3))
     # A smaller cap on the same folder does not reuse the longer run.
     assert rows(G.propagate_labels(vertices, edges, 1, state_dir=state)) == rows(G.propagate_labels(vertices, edges, 1))
+
+
+def test_component_rounds_shrink_whatever_the_shape(spark, scratch):
+    # A chain, a hub with leaves, and two hubs that share all their leaves.
+    chain = spark.range(0, 400).selectExpr("id AS src", "id + 1 AS dst")
+    hub = spark.range(1001, 1400).selectExpr("id AS src", "1400L AS dst")
+    shared = spark.range(2000, 2300).selectExpr("id AS src", "explode(array(2300L, 2301L)) AS dst")
+    found = G.edge_components(chain.union(hub).union(shared), max_rounds=16, state_dir=scratch)
+    sizes = {r.component: r["count"] for r in found.groupBy("component").count().collect()}
+    assert sizes == {0: 401, 1001: 400, 2000: 302}
+    first, last = (spark.read.parquet(f"{scratch}/merges={n:05d}").count() for n in (0, 3))
+    assert first > 800 and last < 100
