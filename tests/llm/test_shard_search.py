@@ -36,3 +36,17 @@ def test_large_groups_do_not_stall_the_search(spark, monkeypatch, shares):
     plan = plan_shards(table, 16)
     assert plan.capacity == smallest_capacity(sizes, 16)
     assert len(passes) <= 20
+
+
+def test_many_separate_ranges_are_refined_in_one_pass(spark):
+    known = GroupEnds(spark.range(1, 80_001).selectExpr("id * 64 AS end"), 64, 80_000 * 64, 16_000)
+    known.last(1, known.total)
+    known.refine()
+    limits = range(100, known.total, 1024)
+    for limit in limits:
+        known.last(limit, limit)
+    known.refine()
+    for limit in limits:
+        low, high = known.last(limit, limit)
+        assert low <= limit // 64 * 64 <= high
+        assert high - low < 128
