@@ -6,7 +6,9 @@ import duckdb
 import pytest
 
 from idweave.operators import graph as G
+from idweave.operators.profiles import build_profiles
 from idweave.plans import jobs
+from idweave.storage import numbers_of
 from tests import brute
 
 
@@ -221,3 +223,20 @@ def test_component_rounds_shrink_whatever_the_shape(spark, scratch):
     assert sizes == {0: 401, 1001: 400, 2000: 302}
     first, last = (spark.read.parquet(f"{scratch}/merges={n:05d}").count() for n in (0, 3))
     assert first > 800 and last < 100
+
+
+def test_small_rest_is_finished_at_once(spark, scratch):
+    chains = [(s, i, i + 1) for s in (0, 1) for i in range(3000) if s or i % 100]
+    edges = spark.createDataFrame(chains, "scope int, src long, dst long")
+    found = G.edge_components(edges, ["scope"], state_dir=scratch, small_rest=G.LAST_EDGES)
+    assert numbers_of(spark, scratch, "merges") == [0]
+    roots = union_find([((s, a), (s, b)) for s, a, b in chains])
+    assert {tuple(r) for r in found.collect()} == {(s, x, root) for (s, x), (_, root) in roots.items()}
+
+
+def test_profiles_deal_their_rows_once(spark):
+    rows = [("p", "phone", "2"), ("p", "phone", "1"), ("p", "id", "u"), ("q", "id", "v")]
+    profiles = build_profiles(spark.createDataFrame(rows, "one_id string, id_type string, id_value string"))
+    plan = profiles._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert {r.one_id: r.id_map for r in profiles.collect()} == {"p": {"id": ["u"], "phone": ["1", "2"]}, "q": {"id": ["v"]}}
