@@ -24,15 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.functions import one_id_of
-from idweave.operators.graph import edge_components
-from idweave.operators.links import (
-    aggregate_vertices,
-    assert_no_id_collisions,
-    assign_vertex_ids,
-    canonicalize_edges,
-    explode_endpoints,
-    normalize_links,
-)
+from idweave.operators.graph import LAST_EDGES, edge_components
+from idweave.operators.links import assert_no_id_collisions, graph_rows, split_graph_rows
 from idweave.operators.mapping import latest_entries
 from idweave.operators.profiles import build_profiles, elect_representatives
 from idweave.storage import RoundStore, complete_numbers, numbers_of, publish_table
@@ -114,8 +107,8 @@ class IncrementalResolver:
         versions = self.versions(below=batch_id)
         store = RoundStore(self.spark, f"{self.path}/work/v={batch_id:010d}")
         old = self._read("members", MEMBERS_SCHEMA, versions)
-        keyed = assign_vertex_ids(normalize_links(links))
-        seen = aggregate_vertices(explode_endpoints(keyed))
+        # The batch is read and hashed once, for its identifiers and its pairs.
+        seen, pairs = split_graph_rows(store.materialize("graph", lambda: graph_rows(links), partition_by=["kind"]))
         known = old.select("id", "component", F.struct("id_type", "id_value").alias("known"))
         # A new identifier starts as its own component.
         delta = store.materialize(
@@ -125,15 +118,15 @@ class IncrementalResolver:
         same_id = delta.select("id", "id_type", "id_value").unionByName(delta.where("known IS NOT NULL").select("id", "known.*"))
         assert_no_id_collisions(same_id.distinct())
 
-        pairs = canonicalize_edges(keyed).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
         comp_of = delta.select("id", "component")
         comp_pairs = (
-            pairs.join(comp_of.withColumnRenamed("id", "src").withColumnRenamed("component", "a"), "src")
+            pairs.select("src", "dst")
+            .join(comp_of.withColumnRenamed("id", "src").withColumnRenamed("component", "a"), "src")
             .join(comp_of.withColumnRenamed("id", "dst").withColumnRenamed("component", "b"), "dst")
             .where(F.col("a") != F.col("b"))
             .select(F.col("a").alias("src"), F.col("b").alias("dst"))
         )
-        renames = edge_components(comp_pairs, state_dir=store.table("merges")).select(
+        renames = edge_components(comp_pairs, state_dir=store.table("merges"), small_rest=LAST_EDGES).select(
             F.col("id").alias("component"), F.col("component").alias("new_component")
         )
         # Every component that the batch changes, with its name afterwards.
