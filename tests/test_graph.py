@@ -7,6 +7,7 @@ import pytest
 
 from idweave.operators import graph as G
 from idweave.operators.profiles import build_profiles
+from idweave.operators.reports import profile_counts_by_threshold
 from idweave.plans import jobs
 from idweave.storage import numbers_of
 from tests import brute
@@ -240,3 +241,13 @@ def test_profiles_deal_their_rows_once(spark):
     plan = profiles._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert {r.one_id: r.id_map for r in profiles.collect()} == {"p": {"id": ["u"], "phone": ["1", "2"]}, "q": {"id": ["v"]}}
+
+
+def test_thresholds_that_keep_the_same_edges_share_a_scope(spark, monkeypatch):
+    scopes = []
+    found = G.edge_components
+    monkeypatch.setattr(G, "edge_components", lambda e, scope, **k: (scopes.append(e.select(*scope).distinct().count()), found(e, scope, **k))[1])
+    edges = spark.createDataFrame([(1, 2, 10), (2, 3, 30)], "src long, dst long, weight long")
+    counts = profile_counts_by_threshold(spark.range(1, 5), edges, [0, 10, 20, 30, 40])
+    assert sorted(map(tuple, counts.collect())) == [(0, 2, 1), (10, 2, 1), (20, 3, 2), (30, 3, 2), (40, 4, 4)]
+    assert scopes == [2]
