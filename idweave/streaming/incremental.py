@@ -75,9 +75,13 @@ class IncrementalResolver:
         return reader.parquet(*paths).drop("v")
 
     def _write(self, name: str, rows: DataFrame, parts: list[int], batch_id: int, versions: dict) -> None:
-        """Replace ``parts`` of a state table by ``rows`` (with ``part``); notes it in ``versions``."""
+        """Replace ``parts`` of a state table by ``rows`` (with ``part``); notes it in ``versions``.
+
+        Rows are dealt by part first, or every task would write a small file
+        into every part.  A large part is still shared among several tasks.
+        """
         folder = f"{self.path}/{name}/v={batch_id:010d}"
-        publish_table(rows, folder, ["part"])
+        publish_table(rows.hint("rebalance", "part"), folder, ["part"])
         kept = {part: v for part, v in versions.get(name, {}).items() if part not in parts}
         written = numbers_of(self.spark, folder, "part")
         versions[name] = kept | dict.fromkeys(written, batch_id)

@@ -1,6 +1,7 @@
 """Streaming jobs: any batch split gives the full result; restarts add nothing."""
 
 import collections
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -45,6 +46,18 @@ def test_incremental_mapping_equals_upsert(spark, feed, small_tables, scratch):
     )
 
 
+def test_state_parts_are_not_cut_into_small_files(spark, feed, small_tables, scratch):
+    prior = spark.read.parquet(f"{small_tables}/prior_mapping.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        IncrementalResolver(spark, f"{scratch}/state", "20261231", prior)(feed, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in ("members", "profiles", "mapping"):
+        files = collections.Counter(file.parent.name for file in Path(scratch, "state", name).rglob("*.parquet"))
+        assert files and max(files.values()) == 1
+
+
 @pytest.fixture(scope="module")
 def multi_file_tables(spark, small_tables):
     """The link table as a folder of several files, so streams see several micro-batches."""
