@@ -40,6 +40,16 @@ def test_equal_pages_keep_their_text(spark, url):
     assert [r.text for r in page_text.extract_text(twice).collect()] == [sentence(1)] * 2
 
 
+def test_pages_settled_by_markup_show_what_is_repeated(spark):
+    notice = "we use cookies to keep this site running well"
+    marked = f"<div class='cookie-notice'>{notice}</div><article><p>{sentence(1)}</p></article>"
+    unmarked = f"<div>{notice}</div><div>{{}}</div>"
+    rows = [(1, "https://a.example/1", marked)]
+    rows += [(i, f"https://{host}.example/{i}", unmarked.format(sentence(i))) for i, host in ((2, "a"), (3, "b"))]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {1: sentence(1), 2: sentence(2), 3: f"{notice}\n{sentence(3)}"}
+
+
 def test_text_that_keeps_beginning_a_secret_is_scanned_in_seconds():
     rules = secret_scan.BASE_RULES + secret_scan.SERVICE_RULES
     first_pass = compile_patterns([(secret_scan._possible(r), r.ignore_case) for r in rules], anywhere=True)
