@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from idweave.operators import graph as G
+from idweave.operators.links import link_graph
 from idweave.operators.profiles import build_profiles
 from idweave.operators.reports import profile_counts_by_threshold
 from idweave.plans import jobs
@@ -153,6 +154,21 @@ def test_hop_distances_are_bfs(spark):
     assert got == {1: 0, 2: 1, 3: 2, 4: 3, 5: 2, 11: 0, 10: 1}
 
 
+def test_large_components_spread_labels_as_small_ones_do(spark, scratch):
+    from tests.links_data import links_df
+
+    links = links_df(spark, [f"id:c{i:02d}~id:c{i + 1:02d}" for i in range(30)] + ["phone:1~mail:x", "phone:2~phone:2"])
+    vertices, edges = link_graph(links)
+    small, large = (
+        {tuple(r) for r in G.propagate_labels(vertices, edges, 4, state_dir=f"{scratch}/{n}", group_edges=n).collect()}
+        for n in (30, 29)
+    )
+    assert small == large and len(small) == 34
+    # Only the chain takes a table a round, and only if it is too large for one task.
+    assert numbers_of(spark, f"{scratch}/30", "labels") == []
+    assert numbers_of(spark, f"{scratch}/29", "labels") != []
+
+
 def test_threshold_sweep_matches_rule(spark, small_tables, link_rows):
     got = {r.threshold: (r.profiles, r.single_member_profiles) for r in jobs.profile_counts_by_threshold(spark, small_tables).collect()}
     for t in range(0, 101, 10):
