@@ -169,6 +169,18 @@ def test_large_components_spread_labels_as_small_ones_do(spark, scratch):
     assert numbers_of(spark, f"{scratch}/29", "labels") != []
 
 
+def test_depths_of_small_and_large_components(spark):
+    # A chain longer than a batch of rows, a star and a lone vertex.
+    chain = [(i, i + 1) for i in range(150)]
+    star = [(1000, 1000 + i) for i in range(1, 12_000)]
+    edges = spark.createDataFrame(chain + star, "src long, dst long")
+    members = [(0, i, i == 50) for i in range(151)] + [(1000, 1000 + i, i == 1) for i in range(12_000)] + [(500, 500, True)]
+    members = spark.createDataFrame(members, "component long, id long, starts boolean")
+    for group_edges in (G.GROUP_EDGES, 5000):
+        depths = G.group_depths(members, edges, group_edges=group_edges)
+        assert {tuple(r) for r in depths.collect()} == {(0, 100), (1000, 2), (500, 0)}
+
+
 def test_threshold_sweep_matches_rule(spark, small_tables, link_rows):
     got = {r.threshold: (r.profiles, r.single_member_profiles) for r in jobs.profile_counts_by_threshold(spark, small_tables).collect()}
     for t in range(0, 101, 10):
