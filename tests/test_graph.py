@@ -279,3 +279,15 @@ def test_thresholds_that_keep_the_same_edges_share_a_scope(spark, monkeypatch):
     counts = profile_counts_by_threshold(spark.range(1, 5), edges, [0, 10, 20, 30, 40])
     assert sorted(map(tuple, counts.collect())) == [(0, 2, 1), (10, 2, 1), (20, 3, 2), (30, 3, 2), (40, 4, 4)]
     assert scopes == [2]
+
+
+def test_simplified_resolution_rewrites_no_edges(spark, scratch):
+    from idweave.plans.resolve import resolve_links
+    from tests.links_data import links_df
+
+    links = links_df(spark, ["id:1~phone:7", "phone:7~id:2", "id:2~id:3", "id:4~phone:8"])
+    found = resolve_links(links, simplify=True, state_dir=scratch).membership
+    assert sorted(r["count"] for r in found.groupBy("one_id").count().collect()) == [2, 4]
+    # Both searches start from tables of distinct pairs that are there already.
+    for search in ("contract", "cc"):
+        assert 0 not in numbers_of(spark, f"{scratch}/{search}", "round")
